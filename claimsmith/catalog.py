@@ -28,3 +28,23 @@ FEED_COLUMNS = ["claim_id", "patient_id", "patient_name", "diagnosis",
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from a catalog folder."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read table ``name`` of a catalog folder as a stream of its files.
+
+    The schema is declared from the table's current files (streams never
+    infer per batch). A table stored as a single file is watched through its
+    folder with a file-name filter; one stored as a folder is watched as is.
+    """
+    from claimsmith.sources import files
+
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if files.is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

@@ -65,3 +65,8 @@ def list_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFra
         F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length"))
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
