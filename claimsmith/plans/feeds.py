@@ -156,3 +156,32 @@ SELECT source_file, line_no, claim_id, patient_id, {_TITLE_SQL.format(c='patient
        {_AMOUNT_SQL} AS claim_amount, date_submitted, status
 FROM claim_feed WHERE source_file LIKE '%.csv'
 """
+
+
+def run_ingest_runs_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History of ingest runs rebuilt from the ingest log."""
+    from claimsmith.operators.logs import ingest_runs
+
+    return ingest_runs(table(spark, data_dir, "ingest_log"))
+
+
+INGEST_RUNS_FROM_LOG_SQL = """
+WITH l AS (
+  SELECT log_file, line_id, value,
+         CASE WHEN strpos(value, ' - ') > 0 THEN substr(value, strpos(value, ' - ') + 3) END AS msg
+  FROM ingest_log),
+s AS (
+  SELECT *, max(CASE WHEN msg = '=== Ingest run started ===' THEN line_id END)
+              OVER (PARTITION BY log_file ORDER BY line_id ROWS UNBOUNDED PRECEDING) AS start_line_id
+  FROM l)
+SELECT log_file, start_line_id,
+       max(CASE WHEN line_id = start_line_id THEN try_strptime(substr(value, 1, 19), '%Y-%m-%d %H:%M:%S') END)
+         AS started_at,
+       coalesce(bool_or(msg = '=== Ingest run finished ==='), false) AS completed,
+       count(*) FILTER (WHERE starts_with(msg, 'Found file ')) AS files_found,
+       count(*) FILTER (WHERE starts_with(msg, 'Archived ')) AS files_archived,
+       count(*) FILTER (WHERE starts_with(msg, 'Failed ')) AS files_failed,
+       coalesce(bool_or(starts_with(msg, 'Landing folder empty')), false) AS nothing_to_do
+FROM s WHERE start_line_id IS NOT NULL
+GROUP BY log_file, start_line_id
+"""
