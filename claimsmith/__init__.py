@@ -10,4 +10,12 @@ values, so Catalyst plans the work and the same code runs on one laptop or
 a large cluster.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions shipped to executors (pandas steps, user functions) are pickled
+# by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["catalog", "session"]

@@ -43,28 +43,40 @@ def move(spark: SparkSession, src: str, dst_dir: str) -> str:
     return target.toString()
 
 
+def has_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> bool:
+    """Whether ``folder`` directly holds a file matching ``glob`` (one listing call)."""
+    p, fs = _hadoop_path(spark, f"{folder.rstrip('/')}/{glob}")
+    statuses = fs.globStatus(p)
+    return statuses is not None and len(statuses) > 0
+
+
+def file_paths(spark: SparkSession, folder: str, glob: str = "*.csv") -> list[str]:
+    """Paths of the files directly inside ``folder`` matching ``glob``,
+    from Spark's own file index (listed in parallel for large folders)."""
+    if not has_files(spark, folder, glob):
+        return []
+    return spark.read.format("text").option("pathGlobFilter", glob).load(
+        f"{folder.rstrip('/')}/{glob}").inputFiles()
+
+
 def list_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
     """Files directly inside ``folder`` whose name matches ``glob``.
 
     Uses the ``binaryFile`` source without its ``content`` column, so only
-    file metadata is read; sub-folders are not descended. A missing or
-    empty folder gives an empty frame.
+    file metadata is read, and coalesces the one-task-per-small-file scan
+    into a few tasks. Sub-folders are not descended; a missing or empty
+    folder gives an empty frame.
     """
-    if not exists(spark, folder):
+    if not has_files(spark, folder, glob):
         return spark.createDataFrame([], FILE_LIST_SCHEMA)
-    try:
-        listed = (spark.read.format("binaryFile")
-                  .option("pathGlobFilter", glob)
-                  .load(f"{folder.rstrip('/')}/{glob}"))
-    except Exception as exc:  # a glob that matches nothing
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], FILE_LIST_SCHEMA)
-        raise
+    listed = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+              .load(f"{folder.rstrip('/')}/{glob}"))
+    tasks = max(1, spark.sparkContext.defaultParallelism)
     return listed.select(
         F.col("path").alias("file_path"),
         F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
         F.col("modificationTime").alias("modified_at"),
-        F.col("length"))
+        F.col("length")).coalesce(tasks)
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
