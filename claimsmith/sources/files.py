@@ -59,6 +59,20 @@ def file_paths(spark: SparkSession, folder: str, glob: str = "*.csv") -> list[st
         f"{folder.rstrip('/')}/{glob}").inputFiles()
 
 
+def move_all(spark: SparkSession, srcs: list[str], dst_dir: str) -> None:
+    """Move files into ``dst_dir`` (created if needed), one rename each."""
+    if not srcs:
+        return
+    jvm = spark.sparkContext._jvm
+    dp, fs = _hadoop_path(spark, dst_dir)
+    fs.mkdirs(dp)
+    Path = jvm.org.apache.hadoop.fs.Path
+    for src in srcs:
+        sp = Path(src)
+        if not fs.rename(sp, Path(dp, sp.getName())):
+            raise OSError(f"could not move {src} to {dst_dir}")
+
+
 def list_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
     """Files directly inside ``folder`` whose name matches ``glob``.
 

@@ -60,19 +60,17 @@ def test_ingest_once_and_archive(spark, loc):
 
 
 def test_crash_between_append_and_archive(spark, loc, monkeypatch):
-    real_move = files.move
-    calls = {"n": 0}
+    real_move = files.move_all
 
-    def flaky(spark_, src, dst):
-        calls["n"] += 1
-        if calls["n"] == 2:
-            raise OSError("simulated crash while archiving")
-        return real_move(spark_, src, dst)
+    def flaky(spark_, srcs, dst):
+        real_move(spark_, srcs[:1], dst)
+        raise OSError("simulated crash while archiving")
 
-    monkeypatch.setattr(files, "move", flaky)
+    monkeypatch.setattr(files, "move_all", flaky)
     with pytest.raises(Exception):
         ingest.ingest_landing(spark, loc)
-    monkeypatch.setattr(files, "move", real_move)
+    monkeypatch.setattr(files, "move_all", real_move)
+    assert len(os.listdir(loc.archive)) == 1
     ingest.ingest_landing(spark, loc)
     ingest.ingest_landing(spark, loc)
     assert _raw(spark, loc) == EXPECTED
