@@ -77,12 +77,13 @@ def route_messages(messages: DataFrame, n: int = 3, key: str = "key") -> DataFra
 
 
 def message_offsets(messages: DataFrame, n: int = 3) -> DataFrame:
-    """Number each shard's messages from 0 in arrival order (time, then bytes).
+    """Number each shard's messages from 0 in arrival order (time, then
+    bytes, then key for messages alike in both).
 
     Messages without a key have no shard and are left out.
     """
     routed = route_messages(messages, n).filter(F.col("partition").isNotNull())
-    return number_within_groups(routed, ["partition"], ["produced_at", "value"], "offset")
+    return number_within_groups(routed, ["partition"], ["produced_at", "value", "key"], "offset")
 
 
 def next_offsets(spark: SparkSession, messages: DataFrame, n: int = 3) -> DataFrame:

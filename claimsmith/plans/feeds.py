@@ -131,9 +131,9 @@ UDF_FEE_SQL = "SELECT claim_id, claim_amount, claim_amount * 0.10::DOUBLE AS fee
 VALIDATE_COLUMNS_SQL = """
 SELECT file_name,
        list_filter(['patient_name', 'diagnosis', 'claim_amount'],
-                   lambda r: NOT list_contains(string_split(header, ','), r)) AS missing,
+                   lambda r: NOT list_contains(string_split(coalesce(header, ''), ','), r)) AS missing,
        len(list_filter(['patient_name', 'diagnosis', 'claim_amount'],
-                   lambda r: NOT list_contains(string_split(header, ','), r))) = 0 AS valid
+                   lambda r: NOT list_contains(string_split(coalesce(header, ''), ','), r))) = 0 AS valid
 FROM landing_files WHERE file_name LIKE '%.csv'
 """
 

@@ -63,7 +63,7 @@ MESSAGE_OFFSETS_SQL = f"""
 WITH r AS (SELECT key, value, produced_at, {_SHARD} AS partition FROM claim_messages
            WHERE key IS NOT NULL)
 SELECT key, value, produced_at, partition,
-       row_number() OVER (PARTITION BY partition ORDER BY produced_at, value) - 1 AS offset
+       row_number() OVER (PARTITION BY partition ORDER BY produced_at, value, key) - 1 AS offset
 FROM r
 """
 
