@@ -74,3 +74,35 @@ def test_messages_stream_quarantines_bad_payloads(spark, small_dir, tmp_dir):
     n_bad = spark.read.parquet(quarantine).count()
     assert n_events + n_bad == total
     assert spark.read.parquet(quarantine).filter(F.col("value").isNull()).count() == 0
+
+
+def test_headerless_drops_stream_once_each(spark, tmp_dir):
+    from claimsmith.streaming.sources import csv_stream, ingestion_time
+    from claimsmith.operators.filters import amount_above
+
+    inbox = os.path.join(tmp_dir, "drops")
+    os.makedirs(inbox)
+    # Made-up claim drops, one claim per file.
+    with open(os.path.join(inbox, "new_claim_1.csv"), "w") as fh:
+        fh.write("S1-001,Surgery,8500.00\n")
+    with open(os.path.join(inbox, "new_claim_2.csv"), "w") as fh:
+        fh.write("S1-002,Checkup,50.00\n")
+    out, ck = os.path.join(tmp_dir, "hv"), os.path.join(tmp_dir, "ck")
+    for _ in range(2):
+        stream = csv_stream(spark, inbox).filter(amount_above(500)).withColumn("ingested_at", ingestion_time())
+        runner.run_to_end(runner.append_to_parquet(stream, out, ck))
+    got = spark.read.parquet(out).collect()
+    assert [(r.claim_id, r.claim_amount) for r in got] == [("S1-001", 8500.0)]
+    assert got[0].ingested_at is not None
+
+
+def test_text_stream_reads_finished_files(spark, tmp_dir):
+    from claimsmith.streaming.sources import text_stream
+
+    inbox = os.path.join(tmp_dir, "logs")
+    os.makedirs(inbox)
+    with open(os.path.join(inbox, "a.log"), "w") as fh:
+        fh.write("2024-01-01 00:00:00 - Found file a.csv\n2024-01-01 00:00:01 - Moved a.csv\n\n")
+    out, ck = os.path.join(tmp_dir, "counts"), os.path.join(tmp_dir, "ck")
+    runner.run_to_end(runner.complete_to_parquet(st.action_counts(text_stream(spark, inbox)), out, ck))
+    assert dict(map(tuple, spark.read.parquet(out).collect())) == {"Found": 1, "Moved": 1, None: 1}
