@@ -36,13 +36,16 @@ def to_double(col: Column) -> Column:
     return col.cast(T.DoubleType())
 
 
-def fee_rounded(col: Column | str, rate: str | Decimal = "0.05") -> Column:
-    """Per-claim fee: amount x rate, exact, rounded half away from zero to cents.
+def fee_exact(col: Column | str, rate: str | Decimal = "0.05") -> Column:
+    """Per-claim fee as an exact decimal: amount x rate, rounded half away
+    from zero to cents. ``rate`` stays a decimal literal; a float literal
+    would turn the product back into a double."""
+    return F.round(exact_amount(col) * F.lit(Decimal(str(rate))), 2)
+
 
-    ``rate`` stays a decimal literal; a float literal would turn the product
-    back into a double.
-    """
-    return to_double(F.round(exact_amount(col) * F.lit(Decimal(str(rate))), 2))
+def fee_rounded(col: Column | str, rate: str | Decimal = "0.05") -> Column:
+    """Per-claim fee (see :func:`fee_exact`) as the double the tables store."""
+    return to_double(fee_exact(col, rate))
 
 
 def fee_unrounded(col: Column | str, rate: float = 0.10) -> Column:

@@ -66,3 +66,8 @@ def test_md5_mod_matches_whole_digest(spark):
         got = _one(spark, md5_mod("v", n), keys)
         want = [None if k is None else int(hashlib.md5(k.encode()).hexdigest(), 16) % n for k in keys]
         assert got == want
+
+
+def test_upper_uses_full_unicode_rules(spark):
+    from claimsmith.functions import upper_text
+    assert _one(spark, upper_text("v"), ["straße", " flu", None, "x-ray"]) == ["STRASSE", " FLU", None, "X-RAY"]

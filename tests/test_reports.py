@@ -98,3 +98,9 @@ def test_preview_rows(claims):
     got = ordering.preview_rows(claims, 3).collect()
     assert len(got) == 3 and len({r.claim_id for r in got}) == 3
     assert ordering.preview_rows(claims.filter(F.lit(False)), 5).count() == 0
+
+
+def test_exclude_status_is_exact_and_drops_null(spark):
+    df = spark.createDataFrame([("A", "Denied"), ("B", "denied"), ("C", None), ("D", "Under Review")],
+                               "claim_id string, status string")
+    assert sorted(r[0] for r in filters.filter_exclude_status(df).collect()) == ["B", "D"]
