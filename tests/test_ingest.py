@@ -75,3 +75,20 @@ def test_crash_between_append_and_archive(spark, loc, monkeypatch):
     ingest.ingest_landing(spark, loc)
     assert _raw(spark, loc) == EXPECTED
     assert sorted(os.listdir(loc.archive)) == ["batch_1.csv", "batch_2.csv", "empty.csv"]
+
+
+def test_failed_file_is_retried_after_a_fix(spark, loc):
+    ingest.ingest_landing(spark, loc)
+    ingest.retry_failed(spark, loc)
+    assert "bad.csv" in os.listdir(loc.landing)
+    # The hospital sends the file again, fixed, under the same name.
+    _write(loc.landing, "bad.csv", "claim_id,diagnosis\nC9,Flu\n")
+    ingest.retry_failed(spark, loc)
+    ingest.retry_failed(spark, loc)
+    ingest.ingest_landing(spark, loc)
+    got = _raw(spark, loc)
+    assert got == sorted(EXPECTED + [("bad.csv", 2, "C9", None, None, None, None)])
+    assert "bad.csv" not in os.listdir(loc.landing) and "bad.csv" in os.listdir(loc.archive)
+    outcomes = sorted((r.file_name, r.outcome) for r in ingest.audit_table(spark, loc).collect()
+                      if r.file_name == "bad.csv")
+    assert outcomes == [("bad.csv", "failed"), ("bad.csv", "failed"), ("bad.csv", "ingested")]
