@@ -41,3 +41,28 @@ def text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | N
 def ingestion_time() -> Column:
     """The processing time of the micro-batch a row arrives in."""
     return F.current_timestamp()
+
+
+def broker_stream(spark: SparkSession, servers: str, topic: str,
+                  starting_offsets: str = "earliest") -> DataFrame:
+    """Claim messages from a Kafka topic, in the layout the message operators
+    use (``key`` string, ``value`` binary, ``produced_at`` timestamp).
+
+    Needs the Spark Kafka connector on the classpath; offsets are tracked in
+    the query's checkpoint, so a restart resumes where it stopped.
+    """
+    raw = (spark.readStream.format("kafka")
+           .option("kafka.bootstrap.servers", servers)
+           .option("subscribe", topic)
+           .option("startingOffsets", starting_offsets)
+           .load())
+    return raw.select(F.col("key").cast("string").alias("key"), "value",
+                      F.col("timestamp").cast("timestamp_ntz").alias("produced_at"))
+
+
+def write_to_broker(messages: DataFrame, servers: str, topic: str, checkpoint: str):
+    """Publish a stream of encoded messages (``key``, ``value``) to a Kafka
+    topic; needs the Spark Kafka connector on the classpath."""
+    return (messages.select("key", "value").writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", servers).option("topic", topic)
+            .option("checkpointLocation", checkpoint).start())
