@@ -50,7 +50,9 @@ def run_extract_log_action(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of landed feed lines."""
-    return table(spark, data_dir, "claim_feed").agg(F.count(F.lit(1)).alias("row_count"))
+    from claimsmith.operators.filters import count_rows
+
+    return count_rows(table(spark, data_dir, "claim_feed"))
 
 
 def run_fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:

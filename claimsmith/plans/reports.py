@@ -99,8 +99,9 @@ def run_high_value_claims_with_patients(spark: SparkSession, data_dir: str) -> D
 
 def run_project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim id, diagnosis, status and the amount renamed for a report."""
-    return _claims(spark, data_dir).select(
-        "claim_id", "diagnosis", "status", F.col("claim_amount").alias("total_claim_amount"))
+    return filters.project_columns(_claims(spark, data_dir),
+                                   ["claim_id", "diagnosis", "status", "claim_amount"],
+                                   {"claim_amount": "total_claim_amount"})
 
 
 def run_preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
