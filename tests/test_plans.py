@@ -44,3 +44,24 @@ def test_only_udf_fee_runs_python(spark, small_dir):
 
 def test_udf_fee_equals_builtin_fee(spark, small_dir):
     assert feeds.fee_udf_equals_builtin(spark, small_dir)
+
+
+def test_insert_or_ignore_never_shuffles_the_table(spark, tmp_dir):
+    from pyspark.sql import functions as F
+
+    from claimsmith.sources import tables
+
+    path = os.path.join(tmp_dir, "t")
+    big = spark.range(0, 50000).select(F.concat(F.lit("K"), F.col("id").cast("string")).alias("k"),
+                                       F.col("id").alias("v"))
+    big.write.parquet(path)
+    batch = spark.range(49990, 50010).select(F.concat(F.lit("K"), F.col("id").cast("string")).alias("k"),
+                                             F.col("id").alias("v"))
+    new = tables.rows_to_insert(spark, batch, path, ["k"], ["v"])
+    plan = _plan(new)
+    scan_line = [ln for ln in plan.splitlines() if "FileScan parquet" in ln and path in ln]
+    assert scan_line, plan
+    assert "LeftSemi" in plan and "BroadcastHashJoin" in plan
+    table_branch = plan.split("LeftSemi", 1)[1]
+    assert "Exchange hashpartitioning(k" not in table_branch.split("BroadcastExchange", 1)[0]
+    assert sorted(r.k for r in new.collect()) == [f"K{i}" for i in range(50000, 50010)]
