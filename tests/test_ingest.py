@@ -92,3 +92,20 @@ def test_failed_file_is_retried_after_a_fix(spark, loc):
     outcomes = sorted((r.file_name, r.outcome) for r in ingest.audit_table(spark, loc).collect()
                       if r.file_name == "bad.csv")
     assert outcomes == [("bad.csv", "failed"), ("bad.csv", "failed"), ("bad.csv", "ingested")]
+
+
+def test_unreadable_file_fails_alone(spark, loc):
+    locked = os.path.join(loc.landing, "locked.csv")
+    _write(loc.landing, "locked.csv", "claim_id\nL1\n")
+    os.chmod(locked, 0)
+    try:
+        readable = os.access(locked, os.R_OK)
+        ingest.ingest_landing(spark, loc)
+    finally:
+        if os.path.exists(locked):
+            os.chmod(locked, 0o644)
+    audit = {r.file_name: (r.outcome, r.reason) for r in ingest.audit_table(spark, loc).collect()}
+    if not readable:
+        assert audit["locked.csv"] == ("failed", "unreadable")
+        assert "locked.csv" in os.listdir(loc.landing)
+    assert audit["batch_1.csv"][0] == "ingested" and audit["batch_2.csv"][0] == "ingested"
