@@ -32,11 +32,15 @@ def number_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[st
 
     Meant for a small number of groups (shards, sources). Rows equal in all
     group and order columns are numbered in an arbitrary but gap-free way.
+    Without ``partitions`` the range count follows the session's shuffle
+    settings and adaptive execution may merge adjacent ranges, which keeps
+    the global order.
     """
     group, order = list(group), list(order)
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n, *group, *order)
+    ranged = (df.repartitionByRange(partitions, *group, *order) if partitions
+              else df.repartitionByRange(*group, *order))
+    ordered = (ranged
                .sortWithinPartitions(*group, *order)
                .withColumn("__task", F.spark_partition_id())
                .withColumn("__row", F.monotonically_increasing_id()
