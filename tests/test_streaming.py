@@ -106,3 +106,25 @@ def test_text_stream_reads_finished_files(spark, tmp_dir):
     out, ck = os.path.join(tmp_dir, "counts"), os.path.join(tmp_dir, "ck")
     runner.run_to_end(runner.complete_to_parquet(st.action_counts(text_stream(spark, inbox)), out, ck))
     assert dict(map(tuple, spark.read.parquet(out).collect())) == {"Found": 1, "Moved": 1, None: 1}
+
+
+def test_replayed_batch_is_not_written_twice(spark, small_dir, tmp_dir):
+    inbox = os.path.join(tmp_dir, "msgs")
+    os.makedirs(inbox)
+    shutil.copy(os.path.join(small_dir, "claim_messages.parquet"), os.path.join(inbox, "a.parquet"))
+    schema = spark.read.parquet(inbox).schema
+    events, quarantine, ck = (os.path.join(tmp_dir, n) for n in ("events", "quarantine", "ck"))
+    stream = spark.readStream.schema(schema).parquet(inbox)
+    runner.run_to_end(st.messages_to_claim_events(spark, stream, events, quarantine, ck))
+    first = spark.read.parquet(events).count()
+    # Simulate a crash after the batch was written but before it was committed.
+    commits = os.path.join(ck, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    checksum = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    stream = spark.readStream.schema(schema).parquet(inbox)
+    runner.run_to_end(st.messages_to_claim_events(spark, stream, events, quarantine, ck))
+    assert spark.read.parquet(events).count() == first
+    assert str(last) in os.listdir(commits)
