@@ -1,11 +1,11 @@
 """Column-level functions: money, text cleaning, parsing, logs and hashing.
 
-All of them are built from Spark's built-in expressions, so they run inside
-whole-stage generated code and work the same in batch and streaming plans.
+All of them are built from Spark's built-in expressions, so they run in
+the JVM (no Python per row) and work the same in batch and streaming plans.
 """
 
 from claimsmith.functions.money import (
-    exact_amount, fee_rounded, fee_unrounded, nan_to_null, to_double)
+    exact_amount, fee_exact, fee_rounded, fee_unrounded, nan_to_null, to_double)
 from claimsmith.functions.text import (
     MISSING_TOKENS, fill_unknown, is_missing_token, title_case, upper_text)
 from claimsmith.functions.parsing import (
@@ -13,3 +13,10 @@ from claimsmith.functions.parsing import (
     parse_patient_id, parse_status)
 from claimsmith.functions.logs import log_action, log_message
 from claimsmith.functions.hashing import md5_mod
+
+__all__ = [
+    "MISSING_TOKENS", "NUMBER_PATTERN", "coerce_amount", "exact_amount", "fee_exact",
+    "fee_rounded", "fee_unrounded", "fill_unknown", "is_missing_token", "log_action",
+    "log_message", "md5_mod", "nan_to_null", "parse_amount", "parse_claim_date",
+    "parse_patient_id", "parse_status", "title_case", "to_double", "upper_text",
+]
