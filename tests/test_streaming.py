@@ -128,3 +128,23 @@ def test_replayed_batch_is_not_written_twice(spark, small_dir, tmp_dir):
     runner.run_to_end(st.messages_to_claim_events(spark, stream, events, quarantine, ck))
     assert spark.read.parquet(events).count() == first
     assert str(last) in os.listdir(commits)
+
+
+def test_file_sink_replay_is_not_duplicated(spark, small_dir, tmp_dir):
+    inbox = os.path.join(tmp_dir, "lines")
+    os.makedirs(inbox)
+    shutil.copy(os.path.join(small_dir, "claim_feed.parquet"), os.path.join(inbox, "a.parquet"))
+    schema = spark.read.parquet(inbox).schema
+    out, ck = os.path.join(tmp_dir, "hv"), os.path.join(tmp_dir, "ck")
+    lines = spark.readStream.schema(schema).parquet(inbox)
+    runner.run_to_end(runner.append_to_parquet(st.high_value_lines(lines), out, ck))
+    first = spark.read.parquet(out).count()
+    # Simulate a crash after the sink wrote the batch but before the commit.
+    commits = os.path.join(ck, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    lines = spark.readStream.schema(schema).parquet(inbox)
+    runner.run_to_end(runner.append_to_parquet(st.high_value_lines(lines), out, ck))
+    assert spark.read.parquet(out).count() == first > 0
