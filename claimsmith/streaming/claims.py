@@ -34,7 +34,7 @@ def action_counts(log_lines: DataFrame) -> DataFrame:
 def diagnosis_totals(lines: DataFrame) -> DataFrame:
     """Running line count and exact amount per normalised diagnosis."""
     return (lines.select(upper_text(fill_unknown("diagnosis", "Unknown")).alias("diagnosis"),
-                         coerce_amount("claim_amount").cast(MONEY).alias("amount"))
+                         coerce_amount("claim_amount").try_cast(MONEY).alias("amount"))
             .groupBy("diagnosis")
             .agg(F.count(F.lit(1)).alias("claim_count"),
                  F.sum("amount").alias("total_claim_amount")))
