@@ -42,7 +42,7 @@ def _seeds(df: DataFrame, key: str) -> DataFrame:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text", item_col: str = "item_id",
                item_text_col: str = "text", window: int = 20, share: float = 0.8) -> DataFrame:
     """A row per document and benchmark passage found in it: doc (the row as a
-    struct), item_id, position (word of the document where the passage would
+    struct, without its text), item_id, position (word of the document where the passage would
     begin; negative if its beginning is missing) and matched (equal words).
 
     A passage is found where at least ``share`` of ``window`` consecutive words
@@ -60,7 +60,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text",
             .select("text_hash", "item", (F.col("position") - F.col("item_position")).alias("position")).distinct())
     hits = stored(hits, "seed_hits")
 
-    texts = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), key.alias("text_hash"),
+    texts = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text_col)).alias("doc"), key.alias("text_hash"),
                         F.col(text_col).alias("text"))
     length = F.size("item_words")
     # The words of the document where the passage would lie; nulls stand for
@@ -81,6 +81,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text",
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text", **options) -> DataFrame:
     """Remove the documents that hold a benchmark passage; columns as in ``docs``."""
-    leaks = find_leaks(docs.select(F.col(text_col).alias("text")), benchmark, **options)
-    texts = stored(leaks.select(F.md5(F.col("doc.text").cast("binary")).alias("__leak")).distinct(), "leaking_texts")
-    return docs.join(broadcast_if_small(texts), F.md5(F.col(text_col).cast("binary")) == F.col("__leak"), "left_anti")
+    key = F.md5(F.col(text_col).cast("binary"))
+    leaks = find_leaks(docs.select(key.alias("key"), F.col(text_col).alias("text")), benchmark, **options)
+    texts = stored(leaks.select(F.col("doc.key").alias("__leak")).distinct(), "leaking_texts")
+    return docs.join(broadcast_if_small(texts), key == F.col("__leak"), "left_anti")

@@ -19,6 +19,9 @@ from claimsmith.llm.common import stored
 
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
+#: The first guess is that a document is bad if any rule says so; how often that
+#: is right, and how many times as much as the documents it weighs.
+TRUST, PRIOR_WEIGHT = 0.98, 3
 METRICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
            "n_lines", "n_upper", "n_letters", "n_sentence_ends")
 
@@ -57,47 +60,52 @@ def measure(text: str | None) -> tuple[int, ...]:
             len(lines) - len(set(lines)), repeated, len(lines), ascii_upper, ascii_upper + ascii_lower, ends)
 
 
-def _vote(good: Column, bad: Column) -> Column:
-    return F.when(bad, -1).when(good, 1).otherwise(0)
+def _vote(bad: Column, good: Column | None = None) -> Column:
+    vote = F.when(bad, -1)
+    return (vote if good is None else vote.when(good, 1)).otherwise(0)
 
 
 def rule_votes() -> dict[str, Column]:
-    """1 (good), -1 (bad) or 0 (abstain) by rule, from the columns ``METRICS``."""
-    words = F.greatest(F.col("n_words"), F.lit(1))
+    """1 (good), -1 (bad) or 0 (abstain) by rule, from the columns ``METRICS``.
+
+    Rules that look for one kind of defect abstain where it is absent, since
+    that says nothing about the others.
+    """
     share = lambda top, bottom: F.col(top) / F.greatest(F.col(bottom), F.lit(1))
+    word_length, sentence_ends = share("word_chars", "n_words"), share("n_sentence_ends", "n_words")
     return {
-        "length": _vote(F.col("n_words") >= 50, F.col("n_words") < 10),
-        "word_length": _vote((F.col("word_chars") / words).between(3, 10), ~(F.col("word_chars") / words).between(2, 16)),
-        "symbols": _vote(F.col("n_symbols") / words < 0.02, F.col("n_symbols") / words > 0.1),
-        "repeated_lines": _vote(share("n_dup_lines", "n_lines") == 0, share("n_dup_lines", "n_lines") > 0.3),
-        "repeated_words": _vote(F.col("n_repeat_words") / words < 0.1, F.col("n_repeat_words") / words > 0.4),
-        "capitals": _vote(share("n_upper", "n_letters") < 0.15, share("n_upper", "n_letters") > 0.5),
-        "sentences": _vote((F.col("n_sentence_ends") / words).between(0.01, 0.3), F.col("n_sentence_ends") / words > 0.6),
+        "length": _vote(F.col("n_words") < 10, F.col("n_words") >= 50),
+        "word_length": _vote(~word_length.between(2, 16), word_length.between(3, 10)),
+        "sentences": _vote(sentence_ends > 0.6, sentence_ends.between(0.01, 0.3)),
+        "symbols": _vote(share("n_symbols", "n_words") > 0.1),
+        "repeated_lines": _vote(share("n_dup_lines", "n_lines") > 0.3),
+        "repeated_words": _vote(share("n_repeat_words", "n_words") > 0.4),
+        "capitals": _vote(share("n_upper", "n_letters") > 0.5),
     }
 
 
 def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
     """Probability of good for each vote pattern.
 
-    Starts from trustworthy rules and a mostly good corpus, and never lets a
-    good vote count against a document or a bad vote for it.
+    Expectation-maximisation of how often each rule casts each vote on good
+    and on bad documents; abstaining says nothing. The first guess stays in as a
+    prior: rare kinds of poor text share no defect with the common ones, and the
+    agreement of the rules alone would take them for good.
     """
-    values = np.array([-1, 0, 1])
-    is_vote = (patterns[:, :, None] == values).astype(float)  # pattern, rule, vote
-    good = np.full((patterns.shape[1], 3), 1 / 3) * [0.3, 1.0, 1.7]
-    bad = good[:, ::-1]
-    share = 0.8
+    is_vote = (patterns[:, :, None] == np.array([-1, 0, 1])).astype(float)  # pattern, rule, vote
+    first = np.where((patterns == -1).any(axis=1), 1 - TRUST, TRUST)
+    posterior = first
     for _ in range(rounds):
-        odds = np.log(share / (1 - share)) + np.einsum("prv,rv->p", is_vote, np.log(good / bad))
-        posterior = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
-        sums = [np.einsum("p,prv->rv", counts * p, is_vote) + 1 for p in (posterior, 1 - posterior)]
-        new_good, new_bad = (s / s.sum(axis=1, keepdims=True) for s in sums)
-        ratio = np.log(new_good / new_bad)
-        ratio[:, 0], ratio[:, 1], ratio[:, 2] = np.minimum(ratio[:, 0], 0), 0, np.maximum(ratio[:, 2], 0)
-        new_bad = new_good / np.exp(ratio)
-        new_share = float(np.clip(counts @ posterior / counts.sum(), 0.05, 0.95))
-        done = abs(new_share - share) < 1e-6
-        good, bad, share = new_good, new_bad, new_share
+        good = (posterior + PRIOR_WEIGHT * first) / (1 + PRIOR_WEIGHT)
+        share = np.clip(counts @ good / counts.sum(), 0.01, 0.99)
+        chances = [np.einsum("p,prv->rv", counts * p, is_vote) + 0.1 for p in (good, 1 - good)]
+        ratio = np.log(chances[0] / chances[0].sum(axis=1, keepdims=True)) - np.log(
+            chances[1] / chances[1].sum(axis=1, keepdims=True))
+        ratio[:, 1] = 0
+        odds = np.log(share / (1 - share)) + np.einsum("prv,rv->p", is_vote, ratio)
+        new = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
+        done = np.abs(new - posterior).max() < 1e-6
+        posterior = new
         if done:
             break
     return posterior
