@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import os
+from array import array
 
 import numpy as np
 
-#: Words remembered by one Python process before it starts over (about 150 MB).
-REMEMBERED_WORDS = 500_000
+#: Words remembered by one Python process before it starts over (about 200 MB).
+REMEMBERED_WORDS = 800_000
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     """A vocabulary file in the folder named by ``TOKENIZER_DIR``."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
+
 
 class WordCachedTokenizer:
     """Encodes texts with a byte-level BPE tokenizer, one word at a time.
@@ -21,7 +25,8 @@ class WordCachedTokenizer:
     The tokenizer's split pattern always starts a new piece at a space that
     is followed by something visible, so a text's ids are those of its
     space-separated words joined together. A text with a space before other
-    white space, or at its end, is encoded in one go.
+    white space, or at its end, is encoded in one go. New words of ASCII
+    letters go straight to the merges, as the split pattern leaves them whole.
     """
 
     def __init__(self, path: str):
@@ -31,13 +36,27 @@ class WordCachedTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes | None] = {}
+        self._marks = dict(zip(("", ",", "."), self._encode(["", ",", "."])))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, new: set[str]) -> None:
+        """Remember the ids of new words; None for those that begin with white space."""
+        known, merge, others = self._known, self._tokenizer.model.tokenize, []
+        for word in new:
+            mark = word[-1:] if word[-1:] in self._marks else ""
+            letters = word[:-1] if mark else word
+            if letters.isascii() and letters.isalpha():
+                known[word] = array("I", [t.id for t in merge(SPACE + letters)]).tobytes() + self._marks[mark]
+            elif not word or word[0] != " " and word[0].isspace():
+                known[word] = None
+            else:
+                others.append(word)
+        known.update(zip(others, self._encode([w[1:] if w[0] == " " else " " + w for w in others])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
+        """The ids of each text as unsigned 32-bit integers (little-endian, as processors are)."""
         split = [text.split(" ") for text in texts]
         for words in split:
             words[0] = " " + words[0]  # no other word holds a space: marks the start of a text
@@ -45,16 +64,11 @@ class WordCachedTokenizer:
         if len(self._known) + len(new) > REMEMBERED_WORDS:
             self._known.clear()
             new = set().union(*split)
-        order = list(new)
-        known = self._known
-        known.update(zip(order, self._encode([w[1:] if w[:1] == " " else " " + w for w in order])))
-        for word in order:
-            if not word or word[0] != " " and word[0].isspace():
-                known[word] = None
+        self._learn(new)
         out = []
         for text, words in zip(texts, split):
             try:
-                out.append(b"".join(map(known.__getitem__, words)))
+                out.append(b"".join(map(self._known.__getitem__, words)))
             except TypeError:
                 out.extend(self._encode([text]))
         return out
@@ -70,7 +84,7 @@ def cached_tokenizer(path: str) -> WordCachedTokenizer:
     return _OPEN[path]
 
 
-def encoded_batches(texts, path: str, end_id: int, rows: int = 256):
+def encoded_batches(texts, path: str, end_id: int, rows: int = 512):
     """Ids of each text (null: empty) with ``end_id`` appended, as arrays,
     from lists of a few hundred texts at a time."""
     tokenizer, end = cached_tokenizer(path), np.array([end_id], "<u4").tobytes()
