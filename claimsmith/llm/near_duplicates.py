@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimsmith.llm.common import broadcast_if_small, stored
 
@@ -29,6 +30,8 @@ WORD = re.compile(r"\w+")
 WORDS_PER_SHINGLE = 5
 #: Coordinates of the minwise signature from which tokens are sampled.
 COORDINATES = 64
+#: Texts whose shingles a task holds at a time.
+ROWS_AT_ONCE = 200
 #: Pairs are formed directly in buckets of at most this many documents.
 SMALL_BUCKET = 24
 #: Signatures of pairs at the threshold agree on this share less at times.
@@ -76,22 +79,28 @@ def signature(tokens: np.ndarray) -> np.ndarray:
 
 def _with_sets(docs: DataFrame, text_col: str) -> DataFrame:
     """``docs`` with columns row, text_key, signature and tokens, stored."""
-    @F.pandas_udf("struct<signature: array<int>, tokens: array<int>>")
-    def sets(texts):
-        import pandas as pd
-
+    rows = docs.select(
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.monotonically_increasing_id().alias("row"),
+        F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary")).alias("text_key"))
+    numbers = T.ArrayType(T.IntegerType())
+    schema = T.StructType([*rows.schema.fields, T.StructField("signature", numbers), T.StructField("tokens", numbers)])
+    text = docs.columns.index(text_col)
+
+    def lists(arrays):
+        ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate(arrays).view(np.int32))
+
+    def add_sets(batches):
         from claimsmith.llm import near_duplicates
 
-        found = [near_duplicates.shingles(t) for t in texts]
-        return pd.DataFrame({"signature": [near_duplicates.signature(t).view(np.int32) for t in found],
-                             "tokens": [t.view(np.int32) for t in found]})
+        for whole in batches:
+            for i in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch = whole.slice(i, ROWS_AT_ONCE)
+                found = [near_duplicates.shingles(t) for t in batch.column(0).field(text).to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns, lists([near_duplicates.signature(t) for t in found]), lists(found)], schema.names)
 
-    made = docs.withColumn("__sets", sets(F.col(text_col)))
-    return stored(made.select(
-        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"),
-        F.monotonically_increasing_id().alias("row"),
-        F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary")).alias("text_key"),
-        F.col("__sets.signature").alias("signature"), F.col("__sets.tokens").alias("tokens")), "shingle_sets")
+    return stored(rows.mapInArrow(add_sets, schema), "shingle_sets")
 
 
 def _agreement(a: Column, b: Column) -> Column:
