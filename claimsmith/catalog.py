@@ -24,6 +24,10 @@ CLAIM_RECORDS = T.StructType([
 FEED_COLUMNS = ["claim_id", "patient_id", "patient_name", "diagnosis",
                 "claim_amount", "date_submitted", "status", "notes"]
 
+#: File streams skip files this much older than the newest one; Spark's default
+#: of a week would silently lose files that arrive late.
+MAX_FILE_AGE = "36500d"
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from a catalog folder."""
@@ -42,7 +46,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
 
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if files.is_dir(spark, path):

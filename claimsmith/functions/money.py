@@ -14,9 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Exact working type for money: 16 integer digits and 8 fraction digits
-#: hold any two-place amount a double can carry faithfully.
-MONEY = T.DecimalType(24, 8)
+#: Exact working type for money: 20 integer digits and 8 fraction digits, with
+#: room for the sum of ten billion such amounts.
+MONEY = T.DecimalType(28, 8)
 
 
 def nan_to_null(col: Column | str) -> Column:
@@ -26,7 +26,7 @@ def nan_to_null(col: Column | str) -> Column:
 
 
 def exact_amount(col: Column | str) -> Column:
-    """The amount as an exact decimal; NaN, infinities and overflow give null."""
+    """The amount as an exact decimal; NaN, infinities and amounts from 10^20 on give null."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(~F.isnan(c), c).try_cast(MONEY)
 
@@ -36,6 +36,28 @@ def to_double(col: Column) -> Column:
     return col.cast(T.DoubleType())
 
 
+def total(amount: Column | str, exact: Column | None = None) -> Column:
+    """Aggregate: the exact sum of an amount as a double.
+
+    Amounts too large for the exact type are added as doubles, so none is lost.
+    ``exact`` is the exact form of ``amount``, if that isn't its plain value.
+    NaN and infinities count as missing; without any amount the total is null.
+    """
+    c = F.col(amount) if isinstance(amount, str) else amount
+    exact = exact_amount(c) if exact is None else exact
+    finite = ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+    large = F.sum(F.when(exact.isNull() & finite, c))
+    small = to_double(F.sum(exact))
+    return F.when(large.isNull(), small).otherwise(F.coalesce(small, F.lit(0.0)) + large)
+
+
+def mean(amount: Column | str) -> Column:
+    """Aggregate: the exact mean, or that of doubles if an amount is too large
+    for the exact type. NaN counts as missing."""
+    exact, present = exact_amount(amount), nan_to_null(amount)
+    return F.when(F.count(exact) == F.count(present), to_double(F.avg(exact))).otherwise(total(amount) / F.count(present))
+
+
 def fee_exact(col: Column | str, rate: str | Decimal = "0.05") -> Column:
     """Per-claim fee as an exact decimal: amount x rate, rounded half away
     from zero to cents. ``rate`` stays a decimal literal; a float literal
@@ -44,8 +66,10 @@ def fee_exact(col: Column | str, rate: str | Decimal = "0.05") -> Column:
 
 
 def fee_rounded(col: Column | str, rate: str | Decimal = "0.05") -> Column:
-    """Per-claim fee (see :func:`fee_exact`) as the double the tables store."""
-    return to_double(fee_exact(col, rate))
+    """Per-claim fee (see :func:`fee_exact`) as the double the tables store;
+    amounts too large for the exact type are far beyond cents and not rounded."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.coalesce(to_double(fee_exact(c, rate)), F.when(~F.isnan(c), c * F.lit(float(rate))))
 
 
 def fee_unrounded(col: Column | str, rate: float = 0.10) -> Column:

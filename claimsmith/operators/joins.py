@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsmith.functions.money import exact_amount, nan_to_null, to_double
+from claimsmith.functions.money import exact_amount, nan_to_null, total
 from claimsmith.operators.filters import amount_above
 
 
@@ -34,11 +34,15 @@ def claims_above_average(claims: DataFrame) -> DataFrame:
     """Claims strictly above the exact mean amount of all claims.
 
     The mean is an uncorrelated scalar subquery: Spark computes it once with
-    a partial aggregate and compares every row to it, with no join.
+    a partial aggregate and compares every row to it, with no join. Where an
+    amount is too large for the exact type, doubles are compared.
     """
-    mean = claims.select(F.avg(exact_amount("claim_amount"))).scalar()
+    exact, amount = exact_amount("claim_amount"), nan_to_null("claim_amount")
+    all_exact = F.count(exact) == F.count(amount)
+    mean = claims.select(F.when(all_exact, F.avg(exact))).scalar()
+    rough_mean = claims.select(total("claim_amount") / F.count(amount)).scalar()
     return (claims
-            .filter(exact_amount("claim_amount") > mean)
+            .filter(F.coalesce(exact > mean, amount > rough_mean))
             .select("claim_id", "diagnosis", "claim_amount"))
 
 
@@ -47,15 +51,15 @@ def patient_lifetime_total(claims: DataFrame, patients: DataFrame) -> DataFrame:
 
     The total is not a running sum. Rather than a window partitioned by
     patient, which puts every claim of a very active patient in one task,
-    totals are aggregated (map-side combined) and joined back; adaptive
-    execution splits a skewed patient on the claims side of that join.
+    totals are aggregated (map-side combined) and joined to the patients. The
+    claims then take part in one join only, whose skewed patients adaptive
+    execution can split.
     """
-    known = claims.join(patients.select("patient_id", "name"), "patient_id", "inner")
     totals = (claims
               .filter(F.col("patient_id").isNotNull())
               .groupBy("patient_id")
-              .agg(to_double(F.sum(exact_amount("claim_amount")))
-                   .alias("total_patient_lifetime_claims")))
-    return (known.join(totals, "patient_id", "inner")
+              .agg(total("claim_amount").alias("total_patient_lifetime_claims")))
+    known = patients.select("patient_id", "name").join(totals, "patient_id", "inner")
+    return (claims.join(known, "patient_id", "inner")
             .select("name", "claim_id", nan_to_null("claim_amount").alias("claim_amount"),
                     "total_patient_lifetime_claims"))

@@ -50,11 +50,18 @@ def decode_payload(value: Column) -> tuple[Column, dict[str, Column]]:
     Valid means valid UTF-8 that parses as one JSON object. Text fields are
     taken only when they are JSON strings, the amount only when it is a
     JSON number; anything else gives null. Invalid payloads give null fields.
+    Objects that repeat a field name are valid (the last one counts) where the
+    session sets ``spark.sql.variant.allowDuplicateKeys``.
     """
     text = value.cast(T.StringType())
-    parsed = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
-    valid = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
-    obj = F.when(valid, parsed)
+    # The parser stops at the end of the first value. Text after it breaks one
+    # of these two frames: only a bracket fits the first, only a comma the other.
+    listed = F.when(F.is_valid_utf8(text), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    framed = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')))
+    obj = F.variant_get(listed, "$[0]", "variant")
+    valid = F.coalesce(F.schema_of_variant(obj).startswith("OBJECT") & F.variant_get(listed, "$[1]", "variant").isNull()
+                       & framed.isNotNull(), F.lit(False))
+    obj = F.when(valid, obj)
     fields = {
         "claim_id": _string_field(obj, "claim_id"),
         "hospital": _string_field(obj, "hospital"),
@@ -66,6 +73,7 @@ def decode_payload(value: Column) -> tuple[Column, dict[str, Column]]:
 
 def decode_claim_messages(messages: DataFrame) -> DataFrame:
     """Typed fields of every message, with ``valid`` flagging bad payloads."""
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     valid, fields = decode_payload(F.col("value"))
     return messages.select("key", "produced_at", *[c.alias(n) for n, c in fields.items()],
                            valid.alias("valid"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsmith.functions.money import exact_amount, to_double
+from claimsmith.functions.money import MONEY, exact_amount, to_double
 from claimsmith.functions.parsing import is_blank, parse_claim_date
 
 
@@ -32,7 +32,7 @@ def provider_denial_rates(claims: DataFrame, providers: DataFrame) -> DataFrame:
             .select("provider_id", "hospital_name", "year", "month", "claim_count", "denied_count",
                     F.round(F.col("denied_count") / F.col("claim_count"), 4).alias("denied_share"),
                     to_double(F.col("__amount")).alias("total_amount"),
-                    to_double(F.coalesce("__denied", F.lit(0).cast("decimal(24,8)"))).alias("denied_amount")))
+                    to_double(F.coalesce("__denied", F.lit(0).cast(MONEY))).alias("denied_amount")))
 
 
 def duplicate_feed_lines(lines: DataFrame) -> DataFrame:

@@ -69,14 +69,12 @@ def run_filter_amount_above(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_filter_exclude_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims that are not denied."""
-    return filters.filter_exclude_status(_claims(spark, data_dir), "Denied").withColumn(
-        "claim_amount", nan_to_null("claim_amount"))
+    return filters.filter_exclude_status(_claims(spark, data_dir), "Denied")
 
 
 def run_filter_status_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approved Surgery or MRI claims."""
-    return filters.filter_status_diagnosis(_claims(spark, data_dir)).withColumn(
-        "claim_amount", nan_to_null("claim_amount"))
+    return filters.filter_status_diagnosis(_claims(spark, data_dir))
 
 
 def run_provider_payout_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +110,7 @@ def run_preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_fee_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim with its 5% fee rounded to cents."""
     return _claims(spark, data_dir).select(
-        "claim_id", nan_to_null("claim_amount").alias("claim_amount"),
+        "claim_id", "claim_amount",
         fee_rounded("claim_amount", "0.05").alias("processing_fee"))
 
 

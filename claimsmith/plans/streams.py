@@ -32,7 +32,7 @@ def run_stream_log_action_counts(spark: SparkSession, data_dir: str, out: str |
                                  checkpoint: str | None = None) -> DataFrame:
     """Running count of log actions, the whole table kept each trigger."""
     out, checkpoint = _paths(spark, "log-actions", out, checkpoint)
-    lines = stream_table(spark, data_dir, "ingest_log", max_files_per_trigger=1)
+    lines = stream_table(spark, data_dir, "ingest_log")
     runner.run_to_end(runner.complete_to_parquet(st.action_counts(lines), out, checkpoint))
     return spark.read.parquet(out).select("action", "count")
 
@@ -41,7 +41,7 @@ def run_stream_diagnosis_totals(spark: SparkSession, data_dir: str, out: str | N
                                 checkpoint: str | None = None) -> DataFrame:
     """Running count and amount per normalised diagnosis."""
     out, checkpoint = _paths(spark, "diagnosis-totals", out, checkpoint)
-    lines = stream_table(spark, data_dir, "claim_feed", max_files_per_trigger=1)
+    lines = stream_table(spark, data_dir, "claim_feed")
     runner.run_to_end(runner.complete_to_parquet(st.diagnosis_totals(lines), out, checkpoint))
     return st.read_totals(spark, out).select("diagnosis", "claim_count", "total_claim_amount")
 
@@ -52,7 +52,7 @@ def run_stream_messages_to_claims(spark: SparkSession, data_dir: str, out: str |
     """Decoded claim events from the message stream; bad payloads quarantined."""
     out, checkpoint = _paths(spark, "claim-events", out, checkpoint)
     quarantine = quarantine or scratch_path(spark, "message-quarantine")
-    messages = stream_table(spark, data_dir, "claim_messages", max_files_per_trigger=1)
+    messages = stream_table(spark, data_dir, "claim_messages")
     runner.run_to_end(st.messages_to_claim_events(spark, messages, out, quarantine, checkpoint))
     return spark.read.parquet(out).select("key", "produced_at", "claim_id", "hospital", "amount",
                                           "diagnosis")

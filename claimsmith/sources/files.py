@@ -3,6 +3,8 @@ the same on a local disk, HDFS or an object store."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +20,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies directly in ``folder``; none if it doesn't exist."""
+    p, fs = _hadoop_path(spark, folder)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def stamp(spark: SparkSession, path: str) -> tuple[dt.datetime | None, int | None]:
+    """Modification time and size of a file; (None, None) if there is none."""
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return None, None
+    status = fs.getFileStatus(p)
+    return dt.datetime.fromtimestamp(status.getModificationTime() / 1000), status.getLen()
+
+
 def makedirs(spark: SparkSession, path: str) -> None:
     p, fs = _hadoop_path(spark, path)
     fs.mkdirs(p)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsmith.functions.logs import log_action
-from claimsmith.functions.money import MONEY, to_double
+from claimsmith.functions.money import to_double, total
 from claimsmith.functions.parsing import coerce_amount, parse_amount
 from claimsmith.functions.text import fill_unknown, upper_text
 from claimsmith.operators.messages import decode_payload
@@ -34,10 +34,10 @@ def action_counts(log_lines: DataFrame) -> DataFrame:
 def diagnosis_totals(lines: DataFrame) -> DataFrame:
     """Running line count and exact amount per normalised diagnosis."""
     return (lines.select(upper_text(fill_unknown("diagnosis", "Unknown")).alias("diagnosis"),
-                         coerce_amount("claim_amount").try_cast(MONEY).alias("amount"))
+                         coerce_amount("claim_amount").alias("amount"))
             .groupBy("diagnosis")
             .agg(F.count(F.lit(1)).alias("claim_count"),
-                 F.sum("amount").alias("total_claim_amount")))
+                 total("amount").alias("total_claim_amount")))
 
 
 def messages_to_claim_events(spark: SparkSession, messages: DataFrame, events_path: str,
@@ -50,6 +50,7 @@ def messages_to_claim_events(spark: SparkSession, messages: DataFrame, events_pa
     attempt of the same batch, so a restart neither drops nor repeats a
     message.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     valid, fields = decode_payload(F.col("value"))
     decoded = messages.select("key", "produced_at", "value",
                               *[c.alias(n) for n, c in fields.items()], valid.alias("valid"))

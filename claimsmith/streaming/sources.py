@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimsmith.catalog import MAX_FILE_AGE
+
 #: Columns of a headerless claim drop, in file order.
 DROP_SCHEMA = T.StructType([
     T.StructField("claim_id", T.StringType()),
@@ -18,7 +20,7 @@ def csv_stream(spark: SparkSession, folder: str, schema: T.StructType = DROP_SCH
                max_files_per_trigger: int | None = 1, header: bool = False) -> DataFrame:
     """Watch ``folder`` for CSV files with a declared schema (never inferred),
     at most ``max_files_per_trigger`` new files per micro-batch."""
-    reader = (spark.readStream.schema(schema).option("header", str(header).lower())
+    reader = (spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE).option("header", str(header).lower())
               .option("escape", '"').option("multiLine", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -32,7 +34,7 @@ def text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | N
     and move them in when complete (rotated), or lines appended later are
     never seen.
     """
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.text(folder)

@@ -38,6 +38,10 @@ def _raw(spark, loc):
                    r.claim_amount, r.date_submitted) for r in ingest.raw_table(spark, loc).collect())
 
 
+def _archived(loc):
+    return sorted(name for _, _, names in os.walk(loc.archive) for name in names if not name.endswith(".crc"))
+
+
 EXPECTED = [("batch_1.csv", 2, "C1", "101", None, "150.0", "2026-04-01"),
             ("batch_1.csv", 3, "C2", "102", None, "", "2026-04-01"),
             ("batch_2.csv", 2, "C3", None, "ann", "99.5", "2026-04-02"),
@@ -45,10 +49,10 @@ EXPECTED = [("batch_1.csv", 2, "C1", "101", None, "150.0", "2026-04-01"),
 
 
 def test_ingest_once_and_archive(spark, loc):
-    ingest.ingest_landing(spark, loc, max_files_per_trigger=2)
+    ingest.ingest_landing(spark, loc, max_files_per_batch=2)
     assert _raw(spark, loc) == EXPECTED
     assert sorted(os.listdir(loc.landing)) == ["bad.csv", "batch_1.csv~"]
-    assert sorted(os.listdir(loc.archive)) == ["batch_1.csv", "batch_2.csv", "empty.csv"]
+    assert _archived(loc) == ["batch_1.csv", "batch_2.csv", "empty.csv"]
     audit = {r.file_name: (r.outcome, r.rows_loaded) for r in ingest.audit_table(spark, loc).collect()}
     assert audit == {"batch_1.csv": ("ingested", 2), "batch_2.csv": ("ingested", 2),
                      "empty.csv": ("ingested", 0), "bad.csv": ("failed", 0)}
@@ -70,25 +74,24 @@ def test_crash_between_append_and_archive(spark, loc, monkeypatch):
     with pytest.raises(Exception):
         ingest.ingest_landing(spark, loc)
     monkeypatch.setattr(files, "move_all", real_move)
-    assert len(os.listdir(loc.archive)) == 1
+    assert len(_archived(loc)) == 1
     ingest.ingest_landing(spark, loc)
     ingest.ingest_landing(spark, loc)
     assert _raw(spark, loc) == EXPECTED
-    assert sorted(os.listdir(loc.archive)) == ["batch_1.csv", "batch_2.csv", "empty.csv"]
+    assert _archived(loc) == ["batch_1.csv", "batch_2.csv", "empty.csv"]
 
 
 def test_failed_file_is_retried_after_a_fix(spark, loc):
     ingest.ingest_landing(spark, loc)
-    ingest.retry_failed(spark, loc)
+    ingest.ingest_landing(spark, loc)
     assert "bad.csv" in os.listdir(loc.landing)
     # The hospital sends the file again, fixed, under the same name.
     _write(loc.landing, "bad.csv", "claim_id,diagnosis\nC9,Flu\n")
-    ingest.retry_failed(spark, loc)
-    ingest.retry_failed(spark, loc)
+    ingest.ingest_landing(spark, loc)
     ingest.ingest_landing(spark, loc)
     got = _raw(spark, loc)
     assert got == sorted(EXPECTED + [("bad.csv", 2, "C9", None, None, None, None)])
-    assert "bad.csv" not in os.listdir(loc.landing) and "bad.csv" in os.listdir(loc.archive)
+    assert "bad.csv" not in os.listdir(loc.landing) and "bad.csv" in _archived(loc)
     outcomes = sorted((r.file_name, r.outcome) for r in ingest.audit_table(spark, loc).collect()
                       if r.file_name == "bad.csv")
     assert outcomes == [("bad.csv", "failed"), ("bad.csv", "failed"), ("bad.csv", "ingested")]
@@ -109,3 +112,24 @@ def test_unreadable_file_fails_alone(spark, loc):
         assert audit["locked.csv"] == ("failed", "unreadable")
         assert "locked.csv" in os.listdir(loc.landing)
     assert audit["batch_1.csv"][0] == "ingested" and audit["batch_2.csv"][0] == "ingested"
+
+
+def test_late_and_resent_files_are_loaded(spark, loc):
+    ingest.ingest_landing(spark, loc)
+    # Made-up deliveries: one with an old time stamp, one under an earlier name.
+    _write(loc.landing, "late.csv", "claim_id\nL1\n")
+    os.utime(os.path.join(loc.landing, "late.csv"), (1_600_000_000, 1_600_000_000))
+    _write(loc.landing, "batch_1.csv", "claim_id\nR1\n")
+    for _ in range(2):
+        ingest.ingest_landing(spark, loc)
+    more = [("late.csv", 2, "L1", None, None, None, None), ("batch_1.csv", 2, "R1", None, None, None, None)]
+    assert _raw(spark, loc) == sorted(EXPECTED + more, key=lambda r: r[:3])
+    assert _archived(loc) == ["batch_1.csv", "batch_1.csv", "batch_2.csv", "empty.csv", "late.csv"]
+
+
+def test_wide_file_and_byte_order_mark(spark, loc):
+    wide = [f"c{i}" for i in range(40)]
+    _write(loc.landing, "wide.csv", ",".join([*wide, "claim_id"]) + "\n" + ",".join(["x"] * 40 + ["W1"]) + "\n")
+    _write(loc.landing, "mark.csv", "\ufeffclaim_id,diagnosis\nM1,Flu\n")
+    ingest.ingest_landing(spark, loc, columns=[*ingest.TARGET_COLUMNS, *wide])
+    assert {"W1", "M1"} <= {r[2] for r in _raw(spark, loc)}

@@ -83,3 +83,14 @@ def test_next_offsets_cover_empty_shards(spark):
     p = int(hashlib.md5(b"Alpha").hexdigest(), 16) % 3
     got = dict(rows(msg.next_offsets(spark, df, 3)))
     assert got == {i: (3 if i == p else 0) for i in range(3)}
+
+
+def test_whole_payload_must_be_one_object(spark):
+    # Payloads made up for the test.
+    payloads = ['{"claim_id":"x"}', ' {"claim_id":"x"} ', '{"claim_id":"w","claim_id":"x"}', '{"claim_id":"x"} trailing',
+                '{"claim_id":"x"} {"claim_id":"y"}', '{"claim_id":"x"},{"claim_id":"y"}', '{"claim_id":"x"}] x',
+                '{"claim_id":"x"},"end":1} x', '["x"]', ""]
+    rows = spark.createDataFrame([(str(i), bytearray(p.encode()), None) for i, p in enumerate(payloads)],
+                                 "key string, value binary, produced_at timestamp")
+    found = {int(r.key): (r.valid, r.claim_id) for r in msg.decode_claim_messages(rows).collect()}
+    assert found == {i: (i < 3, "x" if i < 3 else None) for i in range(len(payloads))}

@@ -3,7 +3,7 @@ import math
 from pyspark.sql import functions as F
 
 from claimsmith.operators import filters, joins, ordering, reports
-from tests.conftest import rows
+from tests.conftest import CLAIMS_SCHEMA, rows
 
 
 def test_filter_amount_above(claims):
@@ -104,3 +104,14 @@ def test_exclude_status_is_exact_and_drops_null(spark):
     df = spark.createDataFrame([("A", "Denied"), ("B", "denied"), ("C", None), ("D", "Under Review")],
                                "claim_id string, status string")
     assert sorted(r[0] for r in filters.filter_exclude_status(df).collect()) == ["B", "D"]
+
+
+def test_very_large_amounts_count(spark):
+    claims = spark.createDataFrame([("a", 1, 1, "Flu", x, "Approved", None) for x in (2e16, 1.0)]
+                                   + [("b", 1, 1, "MRI", x, "Approved", None) for x in (3e25, 1.0)], CLAIMS_SCHEMA)
+    totals = {r.diagnosis: r.total_payout for r in reports.total_by_diagnosis(claims).collect()}
+    assert totals == {"Flu": 2e16 + 1, "MRI": 3e25}
+    paid = {r.diagnosis: (r.total_payout, r.total_fees_collected) for r in reports.payout_and_fees(claims).collect()}
+    assert paid == {"Flu": (2e16 + 1, 1e15 + 0.05), "MRI": (3e25, 3e25 * 0.05)}
+    assert [r.claim_amount for r in joins.claims_above_average(claims).collect()] == [3e25]
+    assert [r.claim_amount for r in joins.claims_above_average(claims.filter("diagnosis = 'Flu'")).collect()] == [2e16]
