@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsmith.llm import shared_files
-from claimsmith.llm.common import stored
+from claimsmith.llm.common import broadcast_if_small, stored
 
 VERSION = b"WARC/1.1\r\n"
 MEMBER = b"\x1f\x8b\x08"
@@ -204,6 +204,8 @@ def write_archives(pages: DataFrame, *, id_col: str = "page_id", url_col: str =
     full = (rows.where(F.length("payload") >= revisit_bytes).groupBy("sha1")
             .agg(F.max(F.struct("page_id", "row")).alias("full"), F.count("*").alias("copies"))
             .where("copies > 1").select("sha1", "full"))
+    # One narrow row per repeated payload: while these are few, no page is shuffled.
+    full = broadcast_if_small(stored(full, "repeated_payloads"))
     folder = shared_files.new_folder(pages, "archives")
 
     def write(batches):
