@@ -2,15 +2,16 @@
 
 A document is the set of its five-word shingles. Sets are split recursively
 on sampled shared tokens (coordinates of a minwise signature): documents that
-agree on the sampled token of a run share a bucket. In small buckets all
-pairs are candidates. In a large one every document is compared with one
-member, the hub; those that are clearly similar to it are settled, the others
-are split again on further tokens until no large bucket is left. Runs repeat
-until a pair at the threshold is found with the wanted probability. Every
-candidate pair is then checked on the full shingle sets.
-
-Equal texts are joined once, and a dense group yields links to its hubs
-instead of all its pairs, so the work grows with the documents.
+agree on a sampled token share a bucket. A large bucket is split again on
+several further tokens, unless its documents are so alike that this would not
+make it much smaller. All documents of a final bucket are compared with each
+other, first by signature, then on the full shingle sets. The number of runs
+and of tokens per split is such that a pair at the threshold meets with the
+wanted probability, however deep its buckets are split.
+
+Equal texts are joined once. Large buckets are compared in blocks that tasks
+share; of each block only the numbers of links and the links that hold its
+documents together are kept, so the result grows with the documents.
 """
 
 from __future__ import annotations
@@ -32,10 +33,14 @@ WORDS_PER_SHINGLE = 5
 COORDINATES = 64
 #: Texts whose shingles a task holds at a time.
 ROWS_AT_ONCE = 200
-#: Pairs are formed directly in buckets of at most this many documents.
-SMALL_BUCKET = 24
-#: Signatures of pairs at the threshold agree on this share less at times.
-MARGIN = 0.15
+#: Larger buckets are split further, and compared in blocks of about this many texts a side.
+BLOCK = 1000
+#: Sampled tokens on which a large bucket is split.
+BRANCHES = 2
+#: Deepest split for which the number of runs is computed; each one halves a bucket at least.
+DEPTH = 30
+#: Signatures of pairs at the threshold agree on this share less in a few of a million cases.
+MARGIN = 0.25
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -103,63 +108,160 @@ def _with_sets(docs: DataFrame, text_col: str) -> DataFrame:
     return stored(rows.mapInArrow(add_sets, schema), "shingle_sets")
 
 
-def _agreement(a: Column, b: Column) -> Column:
-    """Share of the coordinates on which two signatures agree."""
-    same = F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda s, x: s + x)
-    return same / COORDINATES
+def runs_for(recall: float, similarity: float) -> int:
+    """Runs after which a pair of that similarity has met with probability
+    ``recall``, even if all its buckets are split ``DEPTH`` times."""
+    meets = 1.0
+    for _ in range(DEPTH):
+        meets = 1 - (1 - similarity * meets) ** BRANCHES
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity * meets))
+
+
+def final_buckets(texts: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """(path, row, size) of the buckets in which ``texts`` (row, signature) are compared."""
+    paths = texts.select("row", F.posexplode(F.slice("signature", 1, runs_for(recall, similarity)))).select(
+        "row", F.xxhash64("pos", "col").alias("path"), F.array(F.col("pos") + 1).alias("used"),
+        F.lit(texts.count()).alias("above"))
+    found = None
+    while True:
+        sizes = paths.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
+        met = stored(paths.join(sizes, "path"), "buckets")
+        # Splitting makes copies of every row, which pays only if buckets shrink.
+        final = (F.col("size") <= BLOCK) | (2 * F.col("size") > F.col("above"))
+        own = met.where(final).select("path", "row", "size")
+        found = own if found is None else found.unionByName(own)
+        large = met.where(~final)
+        if large.isEmpty():
+            return found
+        # Each bucket draws its own coordinates among those not used on its path.
+        unused = F.array_except(F.sequence(F.lit(1), F.lit(COORDINATES)), "used")
+        drawn = F.slice(F.array_sort(F.transform(unused, lambda i: F.struct(F.xxhash64("path", i), i.alias("turn")))), 1, BRANCHES)
+        turns = large.select("path", "used").distinct().select("path", F.explode(drawn["turn"]).alias("turn"))
+        paths = large.join(broadcast_if_small(turns), "path").join(texts.select("row", "signature"), "row").select(
+            "row", F.xxhash64("path", "turn", F.element_at("signature", F.col("turn"))).alias("path"),
+            F.concat("used", F.array("turn")).alias("used"), F.col("size").alias("above"))
+
+
+def _in_blocks(buckets: DataFrame, texts: DataFrame) -> DataFrame:
+    """Rows of ``buckets`` with their ``texts``, once for each block (path, low,
+    high) of two parts of a bucket, sorted by block and part."""
+    parts = F.ceil(F.col("size") / BLOCK).cast("int")
+    placed = (buckets.withColumn("part", F.pmod(F.xxhash64("row", "path"), parts).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+              .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("other"))
+    tasks = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (texts.join(broadcast_if_small(placed), "row").repartition(tasks, "path", "low", "high")
+            .sortWithinPartitions("path", "low", "high", "part"))
+
+
+def blocks(batches):
+    """Tables of one block each from batches that are sorted by block."""
+    waiting = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = np.stack([batch.column(c).to_numpy() for c in ("path", "low", "high")])
+        starts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1), batch.num_rows]
+        if waiting and (keys[:, 0] != last).any():
+            yield pa.Table.from_batches(waiting).combine_chunks()
+            waiting = []
+        for start, end in zip(starts, starts[1:]):
+            waiting.append(batch.slice(start, end - start))
+            if end < batch.num_rows:
+                yield pa.Table.from_batches(waiting).combine_chunks()
+                waiting = []
+        last = keys[:, -1]
+    if waiting:
+        yield pa.Table.from_batches(waiting).combine_chunks()
+
+
+def _lists(block: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a list column, and where each row's values begin and end."""
+    lists = block.column(name).combine_chunks()
+    lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
+    ends = lists.offsets.to_numpy()
+    return lists.flatten().to_numpy(), ends - ends[0]
+
+
+def alike(block: pa.Table, least: float):
+    """(place, later places) of the texts of a block whose signatures agree on that share."""
+    columns = np.ascontiguousarray(_lists(block, "signature")[0].reshape(-1, COORDINATES).T)
+    low, high = block.column("low")[0].as_py(), block.column("high")[0].as_py()
+    own = int((block.column("part").to_numpy() == low).sum())
+    for x in range(own):
+        first = x + 1 if low == high else own
+        same = (columns[:, first:] == columns[:, x, None]).sum(axis=0, dtype=np.uint8)
+        near = np.flatnonzero(same >= least * COORDINATES)
+        if len(near):
+            yield x, near + first
+
+
+def links_of_block(block: pa.Table, similarity: float) -> tuple[np.ndarray, list[list[int]]]:
+    """Number of links of each text of a block, and for each some of the rows
+    it is linked to: as many as hold the linked texts together.
+
+    A pair that meets in several buckets counts in the one of the least path.
+    """
+    n, rows, path = block.num_rows, block.column("row").to_numpy(), block.column("path")[0].as_py()
+    tokens, ends = _lists(block, "tokens")
+    known, tokens = np.unique(tokens, return_inverse=True)
+    sizes = np.diff(ends)
+    paths, path_ends = _lists(block, "paths")
+    owner, earlier = np.repeat(np.arange(n), np.diff(path_ends)), paths < path
+    met, number = np.unique(paths[earlier], return_inverse=True)
+    members = np.zeros((len(met), n), bool)
+    members[number, owner[earlier]] = True
+    counts, joined, group = np.zeros(n, np.int64), [[] for _ in range(n)], np.arange(n)
+    marked = np.zeros(len(known), bool)
+    for x, near in alike(block, similarity - MARGIN):
+        near = near[~members[members[:, x]][:, near].any(axis=0)]
+        if not len(near):
+            continue
+        own = tokens[ends[x]:ends[x + 1]]
+        marked[own] = True
+        hits = marked[np.concatenate([tokens[ends[y]:ends[y + 1]] for y in near])]
+        marked[own] = False
+        common = np.add.reduceat(hits, np.cumsum([0, *sizes[near][:-1]]), dtype=np.int64)
+        near = near[common >= similarity * (sizes[x] + sizes[near] - common)]
+        counts[x] += len(near)
+        counts[near] += 1
+        for other, y in zip(*np.unique(group[near], return_index=True)):
+            if other != group[x]:
+                joined[x].append(int(rows[near[y]]))
+                group[group == other] = group[x]
+    return counts, joined
+
+
+def linked_texts(texts: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """(row, links, joined) for texts with links: their number in a block, and
+    rows they are linked to, enough to form the classes."""
+    def find_alike(batches):
+        from claimsmith.llm import near_duplicates
 
+        for block in near_duplicates.blocks(batches):
+            some = np.zeros(block.num_rows, bool)
+            for x, near in near_duplicates.alike(block, similarity - near_duplicates.MARGIN):
+                some[x] = some[near] = True
+            if some.any():
+                yield from block.select(["path", "row", "size"]).filter(pa.array(some)).to_batches()
 
-def runs_for(recall: float, similarity: float) -> int:
-    """Runs after which a pair of that similarity has met with probability ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity))
+    def find_links(batches):
+        from claimsmith.llm import near_duplicates
 
+        for block in near_duplicates.blocks(batches):
+            counts, joined = near_duplicates.links_of_block(block, similarity)
+            some = counts > 0
+            if some.any():
+                yield pa.RecordBatch.from_pydict({
+                    "row": pa.array(block.column("row").to_numpy()[some]), "links": pa.array(counts[some]),
+                    "joined": pa.array([j for j, s in zip(joined, some) if s], pa.list_(pa.int64()))})
 
-def candidate_pairs(texts: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """Pairs (a, b), a < b, of rows of ``texts`` (row, signature) that met in a
-    small bucket or with the hub of a large one and have alike signatures."""
-    runs = runs_for(recall, similarity)
-    tokens = F.array(*(F.xxhash64(F.lit(i), F.element_at("signature", i + 1)) for i in range(runs)))
-    paths = texts.select("row", F.explode(tokens).alias("path"))
-    found, level = [], 0
-    while True:
-        sizes = paths.groupBy("path").agg(F.count("*").alias("size"), F.min("row").alias("hub")).where("size > 1")
-        met = stored(paths.join(sizes, "path"), f"buckets_{level}")
-        small = met.where(F.col("size") <= SMALL_BUCKET).select("path", "row")
-        found.append(small.alias("x").join(small.alias("y"), F.expr("x.path = y.path AND x.row < y.row"))
-                     .select(F.col("x.row").alias("a"), F.col("y.row").alias("b")))
-        large = met.where(F.col("size") > SMALL_BUCKET).where("row != hub")
-        if large.isEmpty():
-            break
-        signed = large.join(broadcast_if_small(texts.join(
-            broadcast_if_small(large.select("row").distinct()), "row", "left_semi"), 100_000), "row")
-        hubs = texts.join(F.broadcast(large.select(F.col("hub").alias("row")).distinct()), "row", "left_semi")
-        compared = stored(
-            signed.join(hubs.select(F.col("row").alias("hub"), F.col("signature").alias("hub_signature")), "hub")
-            .withColumn("alike", _agreement(F.col("signature"), F.col("hub_signature"))), f"hubs_{level}")
-        found.append(compared.where(F.col("alike") >= similarity - MARGIN).select(
-            F.least("row", "hub").alias("a"), F.greatest("row", "hub").alias("b")))
-        # Sets this close to the hub are surely linked to it; the others take
-        # the next sampled token, on a path of their own for each bucket.
-        level += 1
-        turn = F.pmod(F.xxhash64("path", F.lit(level)), F.lit(COORDINATES)).cast("int") + 1
-        paths = compared.where(F.col("alike") < similarity + MARGIN / 2).select(
-            "row", F.xxhash64("path", turn, F.element_at("signature", turn)).alias("path"))
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.unionByName(more)
-    return pairs.distinct()
-
-
-def linked_pairs(texts: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """Candidate pairs whose shingle sets have at least that Jaccard similarity."""
-    pairs = stored(candidate_pairs(texts.select("row", "signature"), similarity, recall), "candidates")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    sets = stored(texts.select("row", "tokens").join(broadcast_if_small(involved), "row", "left_semi"), "candidate_sets")
-    both = (pairs.join(sets.select(F.col("row").alias("a"), F.col("tokens").alias("s")), "a")
-            .join(sets.select(F.col("row").alias("b"), F.col("tokens").alias("t")), "b"))
-    common = F.size(F.array_intersect("s", "t"))
-    jaccard = common / (F.size("s") + F.size("t") - common)
-    return stored(both.select("a", "b", jaccard.alias("jaccard")).where(F.col("jaccard") >= similarity), "links")
+    signatures = texts.select("row", "signature")
+    near = stored(_in_blocks(final_buckets(signatures, similarity, recall), signatures)
+                  .mapInArrow(find_alike, "path long, row long, size long").distinct(), "alike_texts")
+    paths = near.groupBy("row").agg(F.collect_list("path").alias("paths"))
+    involved = stored(texts.select("row", "signature", "tokens").join(broadcast_if_small(paths), "row"), "alike_sets")
+    return stored(_in_blocks(near, involved).mapInArrow(find_links, "row long, links long, joined array<long>"), "links")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -182,9 +284,8 @@ def components(links: DataFrame) -> DataFrame:
 def near_duplicate_classes(docs: DataFrame, *, text_col: str = "text", similarity: float = 0.8,
                            recall: float = 0.999) -> DataFrame:
     """A row per row of ``docs``: doc (the row as a struct), row (a number),
-    class_row (the smallest row of its class) and links (different texts that
-    it was found and verified to be similar to; in dense groups, where texts
-    are joined through hubs, only the links to these).
+    class_row (the smallest row of its class) and links (the number of
+    different texts that it was found and verified to be similar to).
 
     Equal texts share a class, as do texts linked by a chain of similar ones.
     Null and empty texts, and texts without a word, are in nobody's class.
@@ -197,8 +298,9 @@ def near_duplicate_classes(docs: DataFrame, *, text_col: str = "text", similarit
     repeats = stored(repeats.select("row", "first"), "repeated_rows")
     texts = rows.where(has_words).select("row", "signature", "tokens").join(
         broadcast_if_small(repeats.select("row")), "row", "left_anti")
-    links = linked_pairs(texts, similarity, recall)
-    degree = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("links"))
+    found = linked_texts(texts, similarity, recall)
+    links = found.select(F.col("row").alias("a"), F.explode("joined").alias("b"))
+    degree = found.groupBy(F.col("row").alias("first")).agg(F.sum("links").alias("links"))
     classes = stored(components(links).withColumnRenamed("row", "first").join(degree, "first"), "classes")
     # Rows that differ from the default: repeats and members of a class.
     changed = (repeats.join(classes, "first", "left")

@@ -52,6 +52,28 @@ def test_classes_equal_brute_force(spark, documents):
     assert {r.row: r.class_row for r in found} == {r: top(r) for r in sets}
 
 
+def _compare_with_brute_force(spark, documents, texts):
+    """Share of the similar pairs that were counted, and the number of classes."""
+    found = near_duplicates.near_duplicate_classes(documents(list(enumerate(texts)))).select("doc.doc_id", "class_row", "links").collect()
+    sets = [set(near_duplicates.shingles(t).tolist()) for t in texts]
+    links = [0] * len(texts)
+    for a, s in enumerate(sets):
+        for b in range(a):
+            common = len(s & sets[b])
+            if common >= 0.8 * (len(s) + len(sets[b]) - common):
+                links[a] += 1
+                links[b] += 1
+    assert all(r.links <= links[r.doc_id] for r in found)
+    return sum(r.links for r in found) / sum(links), len({r.class_row for r in found})
+
+
+def test_edited_copies_of_a_late_original_are_one_class(spark, documents):
+    pick, text = random.Random(6), sentence(300, 200)
+    copies = [_replaced(text, *(50 * k + pick.randrange(5, 45) for k in range(4))) for _ in range(300)]
+    recall, classes = _compare_with_brute_force(spark, documents, [*copies, text])
+    assert recall == 1 and classes == 1
+
+
 def test_one_document_of_each_class_stays(spark, documents):
     docs = documents(ODD)
     kept = near_duplicates.drop_near_duplicates(docs)
