@@ -74,6 +74,16 @@ def test_edited_copies_of_a_late_original_are_one_class(spark, documents):
     assert recall == 1 and classes == 1
 
 
+def test_pairs_are_found_among_texts_that_share_a_passage(spark, documents, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)  # buckets are split several times
+    passage, texts = sentence(302, 60), []
+    for i in range(500):
+        text = f"{passage} {sentence(1000 + i, 90)}"
+        texts += [text, _replaced(text, 70, 90, 120)]
+    recall, classes = _compare_with_brute_force(spark, documents, texts)
+    assert recall > 0.995 and classes <= 502
+
+
 def test_one_document_of_each_class_stays(spark, documents):
     docs = documents(ODD)
     kept = near_duplicates.drop_near_duplicates(docs)
