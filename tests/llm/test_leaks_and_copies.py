@@ -74,6 +74,13 @@ def test_edited_copies_of_a_late_original_are_one_class(spark, documents):
     assert recall == 1 and classes == 1
 
 
+def test_links_of_a_large_group_are_all_counted(spark, documents, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 40)  # several blocks to a bucket
+    pick, text = random.Random(7), sentence(301, 150)
+    group = [_replaced(text, pick.randrange(150)) + f" {i}" for i in range(200)]
+    assert _compare_with_brute_force(spark, documents, group) == (1, 1)
+
+
 def test_pairs_are_found_among_texts_that_share_a_passage(spark, documents, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 20)  # buckets are split several times
     passage, texts = sentence(302, 60), []
