@@ -2,8 +2,9 @@
 
 Simple rules vote good, bad or abstain on every document. How far each rule
 can be trusted is estimated from how the rules agree (expectation-
-maximisation over the counts of vote patterns), so no labels are needed and
-no single rule decides.
+maximisation over the counts of vote patterns), so no labels are needed. A
+strong prior keeps a defect that no other rule sees from being outvoted: a
+single bad vote usually rejects a document.
 """
 
 from __future__ import annotations
