@@ -18,9 +18,11 @@ STRONG = {
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
-WEAK = (r"""(?i)\b(password|passwd|pass|pwd|pw|secret|token|api_?key|auth)["']?\x20*[:=]\x20*["']?([^\s"',;]+)""", 2, 4)
-IDENTIFIER = (r"""(?i)(\b(user|username|user_?id|login|account|client_?id|access_?key(_?id)?)["']?\x20*[:=]\x20*["']?[^\s"',;]{2,}|AKIA[A-Z0-9]{4,})""", 0, 4)
-ENDPOINT = (r"""(?i)(\b[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]+|\b(host|hostname|server|endpoint|url)["']?\x20*[:=]\x20*["']?[^\s"',;]{3,})""", 0, 4)
+#: The names below may follow a prefix that ends in an underscore or a hyphen, as in DB_USER.
+NAME = r"(?<![\p{L}\p{N}])"
+WEAK = (rf"""(?i){NAME}(password|passwd|pass|pwd|pw|secret|token|api[_-]?key|auth|secret[_-]?(?:access[_-]?)?key|private[_-]?key)["']?\x20*[:=]\x20*["']?([^\s"',;]+)""", 2, 4)
+IDENTIFIER = (rf"""(?i)({NAME}(user|username|user[_-]?id|login|account|client[_-]?id|(?<!secret[_-])access[_-]?key([_-]?id)?)["']?\x20*[:=]\x20*["']?[^\s"',;]{{2,}}|AKIA[A-Z0-9]{{4,}})""", 0, 4)
+ENDPOINT = (rf"""(?i)(\b[a-z][a-z0-9+.-]{{1,15}}://[^\s"'<>]+|{NAME}(host|hostname|server|endpoint|url)["']?\x20*[:=]\x20*["']?[^\s"',;]{{3,}})""", 0, 4)
 #: Parts belong together if they begin at most so many characters apart.
 SCOPE = 300
 LINKED = "linked"

@@ -35,6 +35,16 @@ def test_weak_secrets_need_their_complements_nearby(spark, documents):
     assert linked[32] == linked[33] == []
 
 
+def test_names_of_parts_may_have_prefixes(spark, documents):
+    texts = {40: "DB_USER=ann\nDB_PASSWORD=hunter2\nDB_HOST=db.example",
+             41: "client_id=ann7 client_secret=abc1 token-url=https://id.example",
+             42: f"aws_access_key_id={KEY}\naws_secret_access_key={'aB3/' * 10}\nendpoint=s3.example",
+             43: f"aws_secret_access_key={'aB3/' * 10} https://s3.example"}  # no identifier
+    found = _spans(documents(texts.items()))
+    linked = {i: [texts[i][a:b] for kind, a, b in spans if kind == secrets.LINKED] for i, spans in found.items()}
+    assert linked == {40: ["PASSWORD=hunter2"], 41: ["secret=abc1"], 42: ["secret_access_key=" + "aB3/" * 10], 43: []}
+
+
 def test_redaction_replaces_spans_only(spark, documents):
     docs = documents([*ODD, *TEXTS.items()])
     redacted = secrets.redact_secrets(docs)
