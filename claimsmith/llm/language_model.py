@@ -3,13 +3,14 @@
 A small network sees two words on each side of a position and predicts the
 word between. Summed over all positions, the logarithms of these conditional
 probabilities score a document (its pseudo-log-likelihood). Words are the
-most frequent ones plus hashed classes for all others; inside a class every
-word that the corpus holds is taken as equally likely.
+most frequent ones plus hashed classes for all others; inside a class a word
+is as likely as its share of the class's words in the corpus.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import isqrt
 from zlib import crc32
 
 import numpy as np
@@ -19,10 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsmith.llm.common import stored
+from claimsmith.llm.near_duplicates import hash_word
 
 #: Words before and after a position that the network sees.
 SIDE = 2
 REMEMBERED_WORDS = 500_000
+#: Positions that are shuffled and trained on together.
+POSITIONS_AT_ONCE = 100_000
 
 
 @dataclass
@@ -32,25 +36,44 @@ class Vocabulary:
 
     frequent: dict[str, int]
     hashed: int
-    within: np.ndarray  # log-probability of a word given its class
+    totals: np.ndarray  # words of the corpus in each hashed class
+    repeated: np.ndarray  # sorted hashes of the hashed words that the corpus holds more than once
+    counts: np.ndarray  # how often it holds each of these
 
     def __post_init__(self):
         self._known: dict[str, int] = {}
+        self._within: dict[str, float] = {}
 
     @property
     def outside(self) -> int:
         return len(self.frequent) + self.hashed
 
-    def classes(self, text: str | None) -> np.ndarray:
-        """Class of each word of a text."""
+    def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Class of each word of a text, and the word's log-probability given its class."""
         words = (text or "").lower().split()
-        known = self._known
+        known, within = self._known, self._within
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        for word in set(words).difference(known):
-            own = self.frequent.get(word)
-            known[word] = len(self.frequent) + class_of(word, self.hashed) if own is None else own
-        return np.fromiter(map(known.__getitem__, words), np.int32, len(words))
+            within.clear()
+        new = list(set(words).difference(known))
+        hashed = [w for w in new if w not in self.frequent]
+        for word in new:
+            known[word], within[word] = self.frequent.get(word, 0), 0.0
+        if hashed:
+            own = np.array([class_of(w, self.hashed) for w in hashed])
+            for word, i, chance in zip(hashed, own.tolist(), self._chances(hashed, own).tolist()):
+                known[word], within[word] = len(self.frequent) + i, chance
+        return (np.fromiter(map(known.__getitem__, words), np.int32, len(words)),
+                np.fromiter(map(within.__getitem__, words), float, len(words)))
+
+    def _chances(self, words: list[str], classes: np.ndarray) -> np.ndarray:
+        """Words that the corpus doesn't hold count as seen once."""
+        counts = np.ones(len(words))
+        if len(self.repeated):
+            hashes = np.array([hash_word(w) for w in words], np.uint64)
+            places = np.minimum(np.searchsorted(self.repeated, hashes), len(self.repeated) - 1)
+            counts = np.where(self.repeated[places] == hashes, self.counts[places], 1.0)
+        return np.log(counts / np.maximum(self.totals[classes], counts))
 
 
 def class_of(word: str, hashed: int) -> int:
@@ -58,8 +81,9 @@ def class_of(word: str, hashed: int) -> int:
 
 
 def learn_vocabulary(docs: DataFrame, *, text_col: str = "text", frequent: int = 256, hashed: int = 128) -> Vocabulary:
-    """Count the words of all documents; keep the most frequent ones, and the
-    number of different words in each hashed class."""
+    """Count the words of all documents. The most frequent ones are predicted
+    as words: ``frequent``, or the square root of the number of different words
+    if that is more."""
     def count(batches):
         from collections import Counter
 
@@ -72,15 +96,21 @@ def learn_vocabulary(docs: DataFrame, *, text_col: str = "text", frequent: int =
 
     counts = stored(docs.select(text_col).mapInArrow(count, "word string, n long")
                     .groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
-    top = [r.word for r in counts.orderBy(F.desc("n"), "word").limit(frequent).collect()]
-    others = (counts.join(F.broadcast(docs.sparkSession.createDataFrame([(w,) for w in top], "word string")),
-                          "word", "left_anti")
-              .groupBy((F.crc32(F.col("word").cast("binary")) % hashed).cast("int").alias("class"))
-              .agg(F.count("*").alias("n")).collect())
-    within = np.zeros(len(top) + hashed)
-    for r in others:
-        within[len(top) + r["class"]] = -np.log(r.n)
-    return Vocabulary({w: i for i, w in enumerate(top)}, hashed, within)
+    top = [r.word for r in counts.orderBy(F.desc("n"), "word").limit(max(frequent, isqrt(counts.count()))).collect()]
+    others = counts.join(F.broadcast(docs.sparkSession.createDataFrame([(w,) for w in top], "word string")), "word", "left_anti")
+    totals = np.zeros(hashed)
+    for r in others.groupBy((F.crc32(F.col("word").cast("binary")) % hashed).cast("int").alias("class")).agg(F.sum("n").alias("n")).collect():
+        totals[r["class"]] = r.n
+
+    def hash_words(batches):
+        for batch in batches:
+            hashes = np.array([hash_word(w) for w in batch.column(0).to_pylist()], np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column(1)], ["hash", "n"])
+
+    repeated = others.where("n > 1").select("word", "n").mapInArrow(hash_words, "hash long, n long").toArrow()
+    hashes = repeated.column("hash").to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return Vocabulary({w: i for i, w in enumerate(top)}, hashed, totals, hashes[order], repeated.column("n").to_numpy()[order])
 
 
 def windows(classes: np.ndarray, outside: int) -> np.ndarray:
@@ -90,6 +120,27 @@ def windows(classes: np.ndarray, outside: int) -> np.ndarray:
     return np.stack([classes] + [padded[i:i + n] for i in range(2 * SIDE + 1) if i != SIDE], axis=1)
 
 
+def encode(texts, vocabulary: Vocabulary):
+    """Classes of all words of the texts in pieces of bytes; marks keep the texts apart."""
+    waiting, n = [], 0
+    for text in texts:
+        classes = vocabulary.read(text)[0]
+        waiting += [classes, np.full(SIDE, vocabulary.outside, np.int32)]
+        n += len(classes)
+        if n >= POSITIONS_AT_ONCE:
+            yield np.concatenate(waiting).astype("<u2").tobytes()
+            waiting, n = [], 0
+    if n:
+        yield np.concatenate(waiting).astype("<u2").tobytes()
+
+
+def decode(piece: bytes, outside: int) -> np.ndarray:
+    """Windows of every position of a piece, shuffled."""
+    rows = windows(np.frombuffer(piece, "<u2").astype(np.int32), outside)
+    rows = rows[rows[:, 0] != outside]
+    return rows[np.random.default_rng(len(rows)).permutation(len(rows))]
+
+
 class WindowNetwork:
     """Embeddings of the neighbours, one tanh layer, softmax over classes."""
 
@@ -99,6 +150,7 @@ class WindowNetwork:
         self.parts = [random.normal(0, 0.3, (classes + 1, width)).astype(np.float32),
                       scaled(2 * SIDE * width, hidden), np.zeros(hidden, np.float32),
                       scaled(hidden, classes), np.zeros(classes, np.float32)]
+        self.grown = [np.full(p.shape, 1e-3, np.float32) for p in self.parts]
 
     def _forward(self, around: np.ndarray):
         embedded = self.parts[0][around].reshape(len(around), -1)
@@ -114,8 +166,8 @@ class WindowNetwork:
         return own - np.log(np.exp(scores, out=scores).sum(axis=1))
 
     def train(self, rows: np.ndarray, rate: float = 0.05, batch: int = 256) -> None:
-        """One pass of AdaGrad over ``rows`` in the given order."""
-        grown = [np.full(p.shape, 1e-3, np.float32) for p in self.parts]
+        """One pass of AdaGrad over ``rows`` in the given order; later calls go on from there."""
+        width = self.parts[0].shape[1]
         for i in range(0, len(rows), batch):
             part = rows[i:i + batch]
             n, around = len(part), part[:, 1:]
@@ -125,17 +177,18 @@ class WindowNetwork:
             error[np.arange(n), part[:, 0]] -= 1
             error /= n
             back = (error @ self.parts[3].T) * (1 - hidden ** 2)
-            to_words = np.zeros_like(self.parts[0])
-            np.add.at(to_words, around.ravel(), (back @ self.parts[1].T).reshape(-1, self.parts[0].shape[1]))
+            cells = (around.reshape(-1, 1) * width + np.arange(width)).ravel()
+            to_words = np.bincount(cells, (back @ self.parts[1].T).ravel(), self.parts[0].size).astype(
+                np.float32).reshape(self.parts[0].shape)
             steps = [to_words, embedded.T @ back, back.sum(axis=0), hidden.T @ error, error.sum(axis=0)]
-            for p, g, s in zip(self.parts, grown, steps):
+            for p, g, s in zip(self.parts, self.grown, steps):
                 g += s ** 2
                 p -= rate * s / np.sqrt(g)
 
 
-def train_network(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "text", every: int = 16,
+def train_network(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "text",
                   rounds: int = 2) -> WindowNetwork:
-    """Train on every ``every``-th position of every document.
+    """Train on every position of every document.
 
     In each round all tasks start from the same network, train on their own
     positions, and the results are averaged, weighted by positions; only the
@@ -144,21 +197,14 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "t
     network = WindowNetwork(vocabulary.outside)
     spread = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def sample(batches):
+    def prepare(batches):
         from claimsmith.llm import language_model
 
-        phase = 0
         for batch in batches:
-            found = []
-            for text in batch.column(0).to_pylist():
-                rows = language_model.windows(spread.value.classes(text), spread.value.outside)
-                found.append(rows[phase % every::every])
-                phase += len(rows) + 1
-            rows = np.concatenate(found) if found else np.zeros((0, 2 * SIDE + 1), np.int32)
-            np.random.default_rng(phase).shuffle(rows)
-            yield pa.RecordBatch.from_pydict({"windows": [rows.astype("<u2").tobytes()]})
-
-    positions = stored(docs.select(text_col).mapInArrow(sample, "windows binary"), "language_model_windows")
+            for piece in language_model.encode(batch.column(0).to_pylist(), spread.value):
+                yield pa.RecordBatch.from_pydict({"words": [piece]})
+
+    positions = stored(docs.select(text_col).mapInArrow(prepare, "words binary"), "language_model_words")
     shapes = [p.shape for p in network.parts]
     for _ in range(rounds):
         start = docs.sparkSession.sparkContext.broadcast(network.parts)
@@ -170,8 +216,8 @@ def train_network(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "t
             own.parts = [p.copy() for p in start.value]
             n = 0
             for batch in batches:
-                for data in batch["windows"]:
-                    rows = np.frombuffer(data, "<u2").reshape(-1, 2 * SIDE + 1).astype(np.int32)
+                for piece in batch["words"]:
+                    rows = language_model.decode(piece, spread.value.outside)
                     own.train(rows)
                     n += len(rows)
             if n:
@@ -203,22 +249,22 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetw
         out, waiting = [], []
 
         def finish():
-            rows = np.concatenate([w for _, w in waiting]) if waiting else np.zeros((0, 2 * SIDE + 1), np.int32)
+            rows = np.concatenate([w for _, w, _ in waiting]) if waiting else np.zeros((0, 2 * SIDE + 1), np.int32)
             chances = np.concatenate([model.log_chances(rows[i:i + 2048]) for i in range(0, len(rows), 2048)]
                                      or [np.zeros(0)]).astype(float)
             if len(rows):
-                chances += words.within[rows[:, 0]]
+                chances += np.concatenate([c for _, _, c in waiting])
             sums = np.concatenate(([0.0], np.cumsum(chances)))
             end = 0
-            for n, _ in waiting:
+            for n, _, _ in waiting:
                 out.append((n, sums[end + n] - sums[end]))
                 end += n
             waiting.clear()
 
         for text in texts:
-            classes = words.classes(text)
-            waiting.append((len(classes), language_model.windows(classes, words.outside)))
-            if sum(n for n, _ in waiting) > 20_000:
+            classes, within = words.read(text)
+            waiting.append((len(classes), language_model.windows(classes, words.outside), within))
+            if sum(n for n, _, _ in waiting) > 20_000:
                 finish()
         finish()
         return pd.DataFrame(out, columns=["words", "score"])

@@ -62,6 +62,14 @@ def test_language_model_prefers_texts_like_the_corpus(spark, documents):
     assert language_model.score_documents(documents([]), empty, language_model.train_network(documents([]), empty)).count() == 0
 
 
+def test_language_model_learns_from_every_position(spark, documents):
+    texts = [None, "", "one two three", "four", sentence(3, 500)]
+    vocabulary = language_model.learn_vocabulary(documents(list(enumerate(texts))))
+    expected = [language_model.windows(vocabulary.read(t)[0], vocabulary.outside) for t in texts]
+    found = [language_model.decode(p, vocabulary.outside) for p in language_model.encode(texts, vocabulary)]
+    assert sorted(np.concatenate(found).tolist()) == sorted(np.concatenate(expected).tolist())
+
+
 def test_quality_rejects_each_kind_of_poor_text(spark, documents):
     good = [(100 + i, ". ".join(sentence(i * 10 + k, 12) for k in range(8))) for i in range(200)]
     poor = {400: "a### b$$$ c%%% d&&& " * 20, 401: "SHOUTING ALL DAY!! " * 30, 402: "the same line\n" * 40}
