@@ -70,6 +70,15 @@ def test_language_model_learns_from_every_position(spark, documents):
     assert sorted(np.concatenate(found).tolist()) == sorted(np.concatenate(expected).tolist())
 
 
+def test_common_words_outside_the_predicted_ones_score_higher(spark, documents):
+    rows = [(i, "the of the of the of usual") for i in range(50)] + [(50, "typo")]  # made-up texts
+    vocabulary = language_model.learn_vocabulary(documents(rows), frequent=2, hashed=1)
+    assert set(vocabulary.frequent) == {"the", "of"}
+    assert np.allclose(np.exp(vocabulary.read("usual typo the")[1]), [50 / 51, 1 / 51, 1])
+    many = documents([(1, " ".join(f"w{i}" for i in range(400)))])
+    assert len(language_model.learn_vocabulary(many, frequent=2, hashed=1).frequent) == 20
+
+
 def test_quality_rejects_each_kind_of_poor_text(spark, documents):
     good = [(100 + i, ". ".join(sentence(i * 10 + k, 12) for k in range(8))) for i in range(200)]
     poor = {400: "a### b$$$ c%%% d&&& " * 20, 401: "SHOUTING ALL DAY!! " * 30, 402: "the same line\n" * 40}
