@@ -7,14 +7,16 @@ from array import array
 
 import numpy as np
 
-#: Words remembered by one Python process before it starts over (about 200 MB).
-REMEMBERED_WORDS = 800_000
+#: Words remembered by one Python process before the older half is dropped
+#: (about 150 MB).
+REMEMBERED_WORDS = 1_200_000
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     """A vocabulary file in the folder named by ``TOKENIZER_DIR``."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
+
 #: How byte-level vocabularies write a space.
 SPACE = "\u0120"
 
@@ -24,9 +26,10 @@ class WordCachedTokenizer:
 
     The tokenizer's split pattern always starts a new piece at a space that
     is followed by something visible, so a text's ids are those of its
-    space-separated words joined together. A text with a space before other
-    white space, or at its end, is encoded in one go. New words of ASCII
-    letters go straight to the merges, as the split pattern leaves them whole.
+    space-separated words joined together. New words are therefore encoded as
+    one long text and told apart by the tokens that start with a space. A text
+    with a space before other white space, or at its end, and a text that
+    names one of the tokenizer's added tokens are encoded in one go.
     """
 
     def __init__(self, path: str):
@@ -34,41 +37,47 @@ class WordCachedTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes | None] = {}
-        self._marks = dict(zip(("", ",", "."), self._encode(["", ",", "."])))
+        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._starts_word = np.zeros(self._tokenizer.get_vocab_size() + len(self._added), bool)
+        for token, number in self._tokenizer.get_vocab(with_added_tokens=False).items():
+            self._starts_word[number] = token[0] == SPACE
+        self._recent: dict[str, bytes | None] = {}
+        self._older: dict[str, bytes | None] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, new: set[str]) -> None:
         """Remember the ids of new words; None for those that begin with white space."""
-        known, merge, others = self._known, self._tokenizer.model.tokenize, []
+        known, older, first, inner = self._recent, self._older, [], []
         for word in new:
-            mark = word[-1:] if word[-1:] in self._marks else ""
-            letters = word[:-1] if mark else word
-            if letters.isascii() and letters.isalpha():
-                known[word] = array("I", [t.id for t in merge(SPACE + letters)]).tobytes() + self._marks[mark]
+            if word in older:
+                known[word] = older[word]
             elif not word or word[0] != " " and word[0].isspace():
                 known[word] = None
             else:
-                others.append(word)
-        known.update(zip(others, self._encode([w[1:] if w[0] == " " else " " + w for w in others])))
+                (first if word[0] == " " else inner).append(word)
+        known.update(zip(first, self._encode([w[1:] for w in first])))
+        if inner:
+            ids = np.array(self._tokenizer.encode_batch_fast([" " + " ".join(inner)], add_special_tokens=False)[0].ids, "<u4")
+            at = [*(np.flatnonzero(self._starts_word[ids]) * 4).tolist(), 4 * len(ids)]
+            data = ids.tobytes()
+            known.update((word, data[a:b]) for word, a, b in zip(inner, at, at[1:], strict=False))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit integers (little-endian, as processors are)."""
-        split = [text.split(" ") for text in texts]
+        whole = {i for i, text in enumerate(texts) if any(token in text for token in self._added)}
+        split = [[] if i in whole else text.split(" ") for i, text in enumerate(texts)]
         for words in split:
-            words[0] = " " + words[0]  # no other word holds a space: marks the start of a text
-        new = set().union(*split).difference(self._known)
-        if len(self._known) + len(new) > REMEMBERED_WORDS:
-            self._known.clear()
-            new = set().union(*split)
-        self._learn(new)
+            if words:
+                words[0] = " " + words[0]  # no other word holds a space: marks the start of a text
+        if len(self._recent) > REMEMBERED_WORDS // 2:
+            self._recent, self._older = {}, self._recent
+        self._learn(set().union(*split).difference(self._recent))
         out = []
-        for text, words in zip(texts, split):
+        for i, (text, words) in enumerate(zip(texts, split)):
             try:
-                out.append(b"".join(map(self._known.__getitem__, words)))
+                out.append(self._encode([text])[0] if i in whole else b"".join(map(self._recent.__getitem__, words)))
             except TypeError:
                 out.extend(self._encode([text]))
         return out

@@ -19,11 +19,14 @@ def plain():
     return lambda text: np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [0], "<u4")
 
 
-def test_cached_tokenizer_equals_the_library(plain):
+@pytest.mark.parametrize("remembered", [40, 1_200_000])
+def test_cached_tokenizer_equals_the_library(plain, monkeypatch, remembered):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", remembered)
     pick, cached = random.Random(1), tokens.WordCachedTokenizer(tokens.tokenizer_file())
-    parts = ["a", "word", "é", " ", "  ", "\n", ".", ",", "'s", "12", "\t", "end.", "日本", "\r\n", "!"]
+    parts = ["a", "word", "é", " ", "  ", "\n", ".", ",", "'s", "12", "\t", "end.", "日本", "\r\n", "!", "<|endoftext|>"]
     texts = ["".join(pick.choices(parts, k=pick.randint(0, 9))) for _ in range(3000)]
-    assert cached.encode(texts) == [plain(t)[:-1].tobytes() for t in texts]
+    encoded = [ids for i in range(0, 3000, 200) for ids in cached.encode(texts[i:i + 200])]
+    assert encoded == [plain(t)[:-1].tobytes() for t in texts]
 
 
 @pytest.mark.parametrize("values", [[], [0], [5, 5, 5], [0, 1, 2**40], list(range(0, 90_000, 7))])
