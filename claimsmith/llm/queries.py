@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsmith.catalog import table
-from claimsmith.llm import (decontamination, language_model, languages, near_duplicates, packing, quality, secrets,
-                            token_files, toxicity, warc)
+from claimsmith.llm import (decontamination, fill_in_middle, language_model, languages, lexical_search, near_duplicates,
+                            packing, quality, secrets, token_files, toxicity, vector_search, warc)
 from claimsmith.llm.tokens import tokenizer_file
 
 #: Labelled documents from which toxicity is learned, at most.
@@ -100,3 +100,23 @@ def token_file_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to token files and read their boundaries and ids back."""
     files = token_files.write_token_files(table(spark, data_dir, "documents"), tokenizer_file())
     return token_files.read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors most like each twentieth one."""
+    vectors = table(spark, data_dir, "embeddings")
+    return vector_search.top_matches(vectors, F.col("vec_id") % 20 == 0)
+
+
+def middle_filling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document in fill-in-the-middle order and restored from it."""
+    moved = fill_in_middle.fill_in_middle(table(spark, data_dir, "documents").select("doc_id", "text"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return moved.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+        digest(fill_in_middle.restored_text(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.best_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
