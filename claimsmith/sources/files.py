@@ -4,6 +4,7 @@ the same on a local disk, HDFS or an object store."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,13 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(conf)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the store it lies in; without a scheme that is the
+    cluster's default file system, not each machine's own disk."""
+    p, fs = _hadoop_path(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     p, fs = _hadoop_path(spark, path)
     return bool(fs.exists(p))
@@ -42,18 +50,23 @@ def makedirs(spark: SparkSession, path: str) -> None:
 
 def has_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> bool:
     """Whether ``folder`` directly holds a file matching ``glob`` (one listing call)."""
-    p, fs = _hadoop_path(spark, f"{folder.rstrip('/')}/{glob}")
+    p, fs = _hadoop_path(spark, f"{literal(folder.rstrip('/'))}/{glob}")
     statuses = fs.globStatus(p)
     return statuses is not None and len(statuses) > 0
 
 
+def literal(path: str) -> str:
+    """``path`` for readers that take patterns: brackets and the like stand for themselves."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
 def file_paths(spark: SparkSession, folder: str, glob: str = "*.csv") -> list[str]:
-    """Paths of the files directly inside ``folder`` matching ``glob``,
-    from Spark's own file index (listed in parallel for large folders)."""
+    """Paths of the files directly inside ``folder`` matching ``glob``, as they
+    are written there, from Spark's own file index (listed in parallel for large folders)."""
     if not has_files(spark, folder, glob):
         return []
-    return spark.read.format("text").option("pathGlobFilter", glob).load(
-        f"{folder.rstrip('/')}/{glob}").inputFiles()
+    listed = spark.read.format("binaryFile").load(f"{literal(folder.rstrip('/'))}/{glob}").select("path")
+    return [r.path for r in listed.collect()]
 
 
 def move_all(spark: SparkSession, srcs: list[str], dst_dir: str) -> None:

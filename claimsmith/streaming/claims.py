@@ -40,6 +40,23 @@ def diagnosis_totals(lines: DataFrame) -> DataFrame:
                  total("amount").alias("total_claim_amount")))
 
 
+def daily_hospital_totals(messages: DataFrame) -> DataFrame:
+    """Running count and exact amount of the valid messages per hospital and day.
+
+    A message that is delivered again counts once, however much later it
+    comes: its key, time and a digest of its payload stay in the state, as
+    nothing says when the last copy has arrived. On a cluster, keep that state
+    on disk (``spark.sql.streaming.stateStore.providerClass`` for RocksDB).
+    """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    valid, fields = decode_payload(F.col("value"))
+    once = (messages.select("key", "produced_at", F.sha2("value", 256).alias("digest"), fields["hospital"].alias("hospital"),
+                            fields["amount"].alias("amount"), valid.alias("valid"))
+            .where("valid").dropDuplicates(["key", "produced_at", "digest"]))
+    return (once.groupBy("hospital", F.to_date("produced_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("claim_count"), total("amount").alias("total_amount")))
+
+
 def messages_to_claim_events(spark: SparkSession, messages: DataFrame, events_path: str,
                              quarantine_path: str, checkpoint: str,
                              available_now: bool = True):
