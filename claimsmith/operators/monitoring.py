@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsmith.functions.money import MONEY, exact_amount, to_double
+from claimsmith.functions.money import total
 from claimsmith.functions.parsing import is_blank, parse_claim_date
 
 
@@ -19,20 +19,18 @@ def provider_denial_rates(claims: DataFrame, providers: DataFrame) -> DataFrame:
     they meet the providers table.
     """
     denied = F.lower(F.trim("status")) == "denied"
-    amount = exact_amount("claim_amount")
     per_month = (claims
                  .filter(F.col("date_submitted").isNotNull() & F.col("provider_id").isNotNull())
                  .groupBy("provider_id", F.year("date_submitted").alias("year"),
                           F.month("date_submitted").alias("month"))
                  .agg(F.count(F.lit(1)).alias("claim_count"),
                       F.count(F.when(denied, 1)).alias("denied_count"),
-                      F.sum(amount).alias("__amount"),
-                      F.sum(F.when(denied, amount)).alias("__denied")))
+                      total("claim_amount").alias("total_amount"),
+                      total(F.when(denied, F.col("claim_amount"))).alias("denied_amount")))
     return (per_month.join(providers.select("provider_id", "hospital_name"), "provider_id", "inner")
             .select("provider_id", "hospital_name", "year", "month", "claim_count", "denied_count",
                     F.round(F.col("denied_count") / F.col("claim_count"), 4).alias("denied_share"),
-                    to_double(F.col("__amount")).alias("total_amount"),
-                    to_double(F.coalesce("__denied", F.lit(0).cast(MONEY))).alias("denied_amount")))
+                    "total_amount", F.coalesce("denied_amount", F.lit(0.0)).alias("denied_amount")))
 
 
 def duplicate_feed_lines(lines: DataFrame) -> DataFrame:

@@ -58,6 +58,15 @@ def run_stream_messages_to_claims(spark: SparkSession, data_dir: str, out: str |
                                           "diagnosis")
 
 
+def run_stream_daily_hospital_totals(spark: SparkSession, data_dir: str, out: str | None = None,
+                                     checkpoint: str | None = None) -> DataFrame:
+    """Running claim count and amount per hospital and day; repeated deliveries count once."""
+    out, checkpoint = _paths(spark, "hospital-totals", out, checkpoint)
+    messages = stream_table(spark, data_dir, "claim_messages")
+    runner.run_to_end(runner.complete_to_parquet(st.daily_hospital_totals(messages), out, checkpoint))
+    return spark.read.parquet(out).select("hospital", "day", "claim_count", "total_amount")
+
+
 _NUMBER = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
 _PARSED = (f"CASE WHEN regexp_matches(claim_amount, '{_NUMBER}') "
            f"THEN TRY_CAST(regexp_extract(claim_amount, '{_NUMBER}', 1) AS DOUBLE) END")

@@ -11,6 +11,7 @@ rotated to ``<name>.1`` and so on.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -62,15 +63,16 @@ class _LogReader(DataSourceStreamReader):
 
         store, folder = locate(self._folder)
         base = wanted and wanted.rpartition("/")[0]
-        for found in store.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
-            if not found.is_file or not re.fullmatch(self._pattern, ROTATED.sub("", found.base_name)):
-                continue
-            if base and ROTATED.sub("", found.base_name) != base:
+        within = os.path.dirname(f"{folder}/{base}") if base else folder
+        for found in store.get_file_info(fs.FileSelector(within, allow_not_found=True, recursive=not base)):
+            name = found.path[len(folder):].lstrip("/")
+            own = ROTATED.sub("", name)
+            if not found.is_file or not re.fullmatch(self._pattern, own) or base and own != base:
                 continue
             seen = (found.path, found.size, found.mtime_ns)
             if seen not in self._known:
                 with store.open_input_file(found.path) as stream:
-                    self._known[seen] = log_key(found.base_name, stream.read(HEAD))
+                    self._known[seen] = log_key(name, stream.read(HEAD))
             if self._known[seen]:
                 yield self._known[seen], found.path, found.size
 
@@ -126,7 +128,7 @@ def _unfinished_line(stream, end: int) -> list[bytes]:
 
 class GrowingLogs(DataSource):
     """Stream source ``growing_logs``: option ``path`` names the folder,
-    ``names`` a regular expression for names before rotation (default: all)."""
+    ``names`` a regular expression for the logs' paths in it, before rotation (default: all)."""
 
     @classmethod
     def name(cls) -> str:
@@ -140,7 +142,7 @@ class GrowingLogs(DataSource):
 
 
 def growing_logs(spark: SparkSession, folder: str, names: str = ".*") -> DataFrame:
-    """Stream of the lines appended to the logs in ``folder``.
+    """Stream of the lines appended to the logs in ``folder`` and below it.
 
     ``line`` counts from 1 in each stretch of a log that is read at once, which
     starts at ``from_byte``. A log and its successor of the same name must not

@@ -17,7 +17,7 @@ def _append(folder, name, text):
 def watched(spark, tmp_dir):
     """(folder, run): ``run`` watches until everything there is read and returns the failures."""
     folder, out, checkpoint = (os.path.join(tmp_dir, name) for name in ("logs [1] #2", "out", "checkpoint"))
-    os.makedirs(folder)
+    os.makedirs(os.path.join(folder, "host"))
 
     def run():
         runner.run_to_end(logs.watch_failed_files(logs.growing_logs(spark, folder), out, checkpoint))
@@ -37,10 +37,10 @@ def test_appended_unfinished_and_rotated(watched):
     assert run() == more
     os.rename(os.path.join(folder, "a.log"), os.path.join(folder, "a.log.1"))
     _append(folder, "a.log", b"2027 - Failed y.csv\n")
-    _append(folder, "b.log", b"no line feed yet - Failed b")
+    _append(folder, "host/b.log", b"no line feed yet - Failed b")
     assert run() == sorted(more + [("a.log", 1, "y.csv", None)], key=str) == run()
-    _append(folder, "b.log", b"\n")
-    assert ("b.log", 1, "b", None) in run()
+    _append(folder, "host/b.log", b"\n")
+    assert ("host/b.log", 1, "b", None) in run()
 
 
 def test_any_split_gives_the_same_lines(tmp_dir, monkeypatch):

@@ -133,3 +133,25 @@ def test_wide_file_and_byte_order_mark(spark, loc):
     _write(loc.landing, "mark.csv", "\ufeffclaim_id,diagnosis\nM1,Flu\n")
     ingest.ingest_landing(spark, loc, columns=[*ingest.TARGET_COLUMNS, *wide])
     assert {"W1", "M1"} <= {r[2] for r in _raw(spark, loc)}
+
+
+def test_names_of_all_kinds_are_taken_in(spark, loc):
+    names = ["x y.csv", "claims [1].csv", "claims #2.csv", "100%.csv", "été+b%20.csv"]
+    for name in names:
+        _write(loc.landing, name, f"claim_id\n{name}\n")
+    ingest.ingest_landing(spark, loc)
+    loaded = {r.file_name: r.rows_loaded for r in ingest.audit_table(spark, loc).collect()}
+    assert {name: loaded[name] for name in names} == dict.fromkeys(names, 1)
+    assert {(r[0], r[2]) for r in _raw(spark, loc)} >= {(name, name) for name in names}
+    assert set(names) <= set(_archived(loc)) and os.listdir(loc.landing) != names
+
+
+def test_deliveries_under_one_name_count_their_own_attempts(spark, loc):
+    for year, repaired in ((2024, False), (2024, True), (2025, True), (2025, True)):
+        # Made-up deliveries: the first of a year may name a column that isn't taken.
+        _write(loc.landing, "h1.csv", f"claim_id,{'status' if repaired else 'notes'}\nY{year},x\n")
+        os.utime(os.path.join(loc.landing, "h1.csv"), ((year - 1970) * 31_560_000,) * 2)
+        ingest.ingest_landing(spark, loc)
+    found = ingest.raw_table_by_delivery(spark, loc).where("landed_as = 'h1.csv'").orderBy("delivery_year").collect()
+    assert [(r.delivery_year, r.line_no, r.attempts, r.claim_id) for r in found] == [
+        (2024, 2, 2, "Y2024"), (2025, 2, 1, "Y2025"), (2025, 2, 1, "Y2025")]
