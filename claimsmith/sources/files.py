@@ -9,7 +9,8 @@ import re
 from pyspark.sql import SparkSession
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` as Hadoop knows it, and the file system that holds it."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -19,24 +20,24 @@ def _hadoop_path(spark: SparkSession, path: str):
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with the store it lies in; without a scheme that is the
     cluster's default file system, not each machine's own disk."""
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return fs.makeQualified(p).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of what lies directly in ``folder``; none if it doesn't exist."""
-    p, fs = _hadoop_path(spark, folder)
+    p, fs = hadoop_path(spark, folder)
     return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
 
 
 def stamp(spark: SparkSession, path: str) -> tuple[dt.datetime | None, int | None]:
     """Modification time and size of a file; (None, None) if there is none."""
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     if not fs.exists(p):
         return None, None
     status = fs.getFileStatus(p)
@@ -44,13 +45,13 @@ def stamp(spark: SparkSession, path: str) -> tuple[dt.datetime | None, int | Non
 
 
 def makedirs(spark: SparkSession, path: str) -> None:
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     fs.mkdirs(p)
 
 
 def has_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> bool:
     """Whether ``folder`` directly holds a file matching ``glob`` (one listing call)."""
-    p, fs = _hadoop_path(spark, f"{literal(folder.rstrip('/'))}/{glob}")
+    p, fs = hadoop_path(spark, f"{literal(folder.rstrip('/'))}/{glob}")
     statuses = fs.globStatus(p)
     return statuses is not None and len(statuses) > 0
 
@@ -74,7 +75,7 @@ def move_all(spark: SparkSession, srcs: list[str], dst_dir: str) -> None:
     if not srcs:
         return
     jvm = spark.sparkContext._jvm
-    dp, fs = _hadoop_path(spark, dst_dir)
+    dp, fs = hadoop_path(spark, dst_dir)
     fs.mkdirs(dp)
     Path = jvm.org.apache.hadoop.fs.Path
     for src in srcs:
@@ -84,5 +85,5 @@ def move_all(spark: SparkSession, srcs: list[str], dst_dir: str) -> None:
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
