@@ -30,11 +30,14 @@ def _letters() -> np.ndarray:
 
 def trigram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """(buckets, counts) of the trigrams of ``text``. Anything but letters
-    counts as a gap; a trigram holds at least two letters, one in its middle."""
+    counts as a gap; a trigram has a letter in its middle, and one that stands
+    alone counts only in a text that has nothing else."""
     points = _letters()[np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4")]
     points = np.concatenate(([0], points, [0])).astype(np.uint32)
     a, b, c = points[:-2], points[1:-1], points[2:]
     keep = (b != 0) & ((a != 0) | (c != 0))
+    if not keep.any():
+        keep = b != 0
     hashed = (a * np.uint32(0x9E3779B1) ^ b * np.uint32(0x85EBCA6B) ^ c * np.uint32(0xC2B2AE35))[keep] >> np.uint32(16)
     counts = np.bincount(hashed, minlength=BUCKETS)
     buckets = np.flatnonzero(counts)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimsmith.llm.common import broadcast_if_small, stored
+from claimsmith.llm.common import broadcast_if_small, discard, stored
 
 WORD = re.compile(r"\w+")
 WORDS_PER_SHINGLE = 5
@@ -35,6 +36,8 @@ COORDINATES = 64
 ROWS_AT_ONCE = 200
 #: Larger buckets are split further, and compared in blocks of about this many texts a side.
 BLOCK = 1000
+#: Shingles that count as one text where blocks are made, so long texts make blocks of fewer.
+SHINGLES_PER_TEXT = 1000
 #: Sampled tokens on which a large bucket is split.
 BRANCHES = 2
 #: Deepest split for which the number of runs is computed; each one halves a bucket at least.
@@ -82,14 +85,13 @@ def signature(tokens: np.ndarray) -> np.ndarray:
     return least
 
 
-def _with_sets(docs: DataFrame, text_col: str) -> DataFrame:
-    """``docs`` with columns row, text_key, signature and tokens, stored."""
+def _with_sets(docs: DataFrame, text_col: str, keep: Sequence[str]) -> DataFrame:
+    """Columns doc (those to ``keep``), row, text_key, signature and tokens of ``docs``, stored."""
     rows = docs.select(
-        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.monotonically_increasing_id().alias("row"),
-        F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary")).alias("text_key"))
+        F.struct(*(F.col(f"`{c}`") for c in keep)).alias("doc"), F.monotonically_increasing_id().alias("row"),
+        F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary")).alias("text_key"), F.col(text_col).alias("text"))
     numbers = T.ArrayType(T.IntegerType())
-    schema = T.StructType([*rows.schema.fields, T.StructField("signature", numbers), T.StructField("tokens", numbers)])
-    text = docs.columns.index(text_col)
+    schema = T.StructType([*rows.schema.fields[:3], T.StructField("signature", numbers), T.StructField("tokens", numbers)])
 
     def lists(arrays):
         ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
@@ -101,9 +103,9 @@ def _with_sets(docs: DataFrame, text_col: str) -> DataFrame:
         for whole in batches:
             for i in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(i, ROWS_AT_ONCE)
-                found = [near_duplicates.shingles(t) for t in batch.column(0).field(text).to_pylist()]
+                found = [near_duplicates.shingles(t) for t in batch.column(3).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, lists([near_duplicates.signature(t) for t in found]), lists(found)], schema.names)
+                    [*batch.columns[:3], lists([near_duplicates.signature(t) for t in found]), lists(found)], schema.names)
 
     return stored(rows.mapInArrow(add_sets, schema), "shingle_sets")
 
@@ -117,22 +119,24 @@ def runs_for(recall: float, similarity: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity * meets))
 
 
-def final_buckets(texts: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """(path, row, size) of the buckets in which ``texts`` (row, signature) are compared."""
+def final_buckets(texts: DataFrame, similarity: float, recall: float) -> tuple[DataFrame, list[DataFrame]]:
+    """(path, row, size) of the buckets in which ``texts`` (row, signature) are
+    compared, and the stored frames that they are read from."""
     paths = texts.select("row", F.posexplode(F.slice("signature", 1, runs_for(recall, similarity)))).select(
         "row", F.xxhash64("pos", "col").alias("path"), F.array(F.col("pos") + 1).alias("used"),
         F.lit(texts.count()).alias("above"))
-    found = None
+    found, made = None, []
     while True:
         sizes = paths.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
         met = stored(paths.join(sizes, "path"), "buckets")
+        made.append(met)
         # Splitting makes copies of every row, which pays only if buckets shrink.
         final = (F.col("size") <= BLOCK) | (2 * F.col("size") > F.col("above"))
         own = met.where(final).select("path", "row", "size")
         found = own if found is None else found.unionByName(own)
         large = met.where(~final)
         if large.isEmpty():
-            return found
+            return found, made
         # Each bucket draws its own coordinates among those not used on its path.
         unused = F.array_except(F.sequence(F.lit(1), F.lit(COORDINATES)), "used")
         drawn = F.slice(F.array_sort(F.transform(unused, lambda i: F.struct(F.xxhash64("path", i), i.alias("turn")))), 1, BRANCHES)
@@ -243,7 +247,7 @@ def linked_texts(texts: DataFrame, similarity: float, recall: float) -> DataFram
             for x, near in near_duplicates.alike(block, similarity - near_duplicates.MARGIN):
                 some[x] = some[near] = True
             if some.any():
-                yield from block.select(["path", "row", "size"]).filter(pa.array(some)).to_batches()
+                yield from block.select(["path", "row", "n_tokens"]).filter(pa.array(some)).to_batches()
 
     def find_links(batches):
         from claimsmith.llm import near_duplicates
@@ -256,12 +260,19 @@ def linked_texts(texts: DataFrame, similarity: float, recall: float) -> DataFram
                     "row": pa.array(block.column("row").to_numpy()[some]), "links": pa.array(counts[some]),
                     "joined": pa.array([j for j, s in zip(joined, some) if s], pa.list_(pa.int64()))})
 
-    signatures = texts.select("row", "signature")
-    near = stored(_in_blocks(final_buckets(signatures, similarity, recall), signatures)
-                  .mapInArrow(find_alike, "path long, row long, size long").distinct(), "alike_texts")
+    signatures = texts.select("row", "signature", F.size("tokens").alias("n_tokens"))
+    buckets, made = final_buckets(signatures, similarity, recall)
+    near = stored(_in_blocks(buckets, signatures)
+                  .mapInArrow(find_alike, "path long, row long, n_tokens int").distinct(), "alike_texts")
+    discard(*made)
+    sizes = near.groupBy("path").agg(
+        F.greatest(F.count("*"), F.ceil(F.sum("n_tokens") / SHINGLES_PER_TEXT)).alias("size"))
+    placed = near.select("path", "row").join(broadcast_if_small(sizes), "path")
     paths = near.groupBy("row").agg(F.collect_list("path").alias("paths"))
     involved = stored(texts.select("row", "signature", "tokens").join(broadcast_if_small(paths), "row"), "alike_sets")
-    return stored(_in_blocks(near, involved).mapInArrow(find_links, "row long, links long, joined array<long>"), "links")
+    links = stored(_in_blocks(placed, involved).mapInArrow(find_links, "row long, links long, joined array<long>"), "links")
+    discard(near, involved)
+    return links
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -271,31 +282,34 @@ def components(links: DataFrame) -> DataFrame:
     edges = stored(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "edges")
     roots = stored(edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root")).withColumnRenamed("a", "row"), "roots")
     while True:
-        near = (edges.join(roots.withColumnRenamed("row", "b"), "b").groupBy("a").agg(F.min("root").alias("near"))
+        near = (edges.join(roots.select(F.col("row").alias("b"), "root"), "b").groupBy("a").agg(F.min("root").alias("near"))
                 .withColumnRenamed("a", "row"))
         closer = roots.join(near, "row").select("row", F.col("root").alias("old"), F.least("root", "near").alias("root"))
         above = roots.select(F.col("row").alias("root"), F.col("root").alias("up"))
         new = stored(closer.join(above, "root").select("row", "old", F.least("root", "up").alias("root")), "roots")
-        roots = new.select("row", "root")
+        discard(roots)
+        roots = new
         if new.where("old != root").isEmpty():
-            return roots
+            discard(edges)
+            return new.select("row", "root")
 
 
 def near_duplicate_classes(docs: DataFrame, *, text_col: str = "text", similarity: float = 0.8,
-                           recall: float = 0.999) -> DataFrame:
-    """A row per row of ``docs``: doc (the row as a struct), row (a number),
+                           recall: float = 0.999, keep: Sequence[str] | None = None) -> DataFrame:
+    """A row per row of ``docs``: doc (a struct of the columns to ``keep``, all by default), row (a number),
     class_row (the smallest row of its class) and links (the number of
     different texts that it was found and verified to be similar to).
 
     Equal texts share a class, as do texts linked by a chain of similar ones.
     Null and empty texts, and texts without a word, are in nobody's class.
     """
-    rows = _with_sets(docs, text_col)
+    rows = _with_sets(docs, text_col, keep or docs.columns)
     has_words = F.size("tokens") > 0
     copies = stored(rows.where(has_words).groupBy("text_key").agg(F.min("row").alias("first"), F.count("*").alias("n")),
                     "equal_texts")
     repeats = rows.where(has_words).select("row", "text_key").join(copies.where("n > 1"), "text_key").where("row != first")
     repeats = stored(repeats.select("row", "first"), "repeated_rows")
+    discard(copies)
     texts = rows.where(has_words).select("row", "signature", "tokens").join(
         broadcast_if_small(repeats.select("row")), "row", "left_anti")
     found = linked_texts(texts, similarity, recall)
@@ -306,7 +320,9 @@ def near_duplicate_classes(docs: DataFrame, *, text_col: str = "text", similarit
     changed = (repeats.join(classes, "first", "left")
                .select("row", F.coalesce("root", "first").alias("class_row"), F.coalesce("links", F.lit(0)).alias("links"))
                .unionByName(classes.select(F.col("first").alias("row"), F.col("root").alias("class_row"), "links")))
-    return (rows.select("doc", "row").join(broadcast_if_small(stored(changed, "changed_rows")), "row", "left")
+    changed = stored(changed, "changed_rows")
+    discard(repeats, classes, found)
+    return (rows.select("doc", "row").join(broadcast_if_small(changed), "row", "left")
             .select("doc", "row", F.coalesce("class_row", "row").alias("class_row"),
                     F.coalesce("links", F.lit(0)).alias("links")))
 

@@ -77,7 +77,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near duplicates of each document and its number of links."""
-    found = near_duplicates.near_duplicate_classes(table(spark, data_dir, "documents").select("doc_id", "text"))
+    found = near_duplicates.near_duplicate_classes(table(spark, data_dir, "documents"), keep=["doc_id"])
     return found.select("doc.doc_id", F.col("class_row").alias("class_id"), "links")
 
 

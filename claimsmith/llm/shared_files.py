@@ -14,12 +14,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from claimsmith.session import scratch_path
+from claimsmith.sources import files
 
 
 def new_folder(df: DataFrame, name: str) -> str:
     """A fresh folder under the session's shared scratch folder."""
-    path = scratch_path(df.sparkSession, name)
-    return path if "://" in path or path.startswith("file:") else "file://" + path
+    return files.qualified(df.sparkSession, scratch_path(df.sparkSession, name))
 
 
 def create(folder: str, suffix: str):

@@ -28,6 +28,7 @@ def test_language_mixtures(spark, documents):
     assert all(by[100 + i].language == "aa" and by[200 + i].language == "bb" for i in range(20))
     assert {x.language for x in by[300].languages} == {"aa", "bb"} and len(by[100].languages) == 1
     assert all(by[i].language == languages.UNKNOWN and by[i].language_score == 0 for i in (1, 2, 3))
+    assert by[4].language in SYLLABLES  # a single letter is enough to guess
     assert all(0 <= r.language_score <= 1 for r in found)
     nothing = languages.learn_profiles(known.limit(0))
     assert {r.language for r in languages.detect_languages(documents(ODD), nothing).collect()} == {languages.UNKNOWN}
