@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
+import re
 from array import array
 
 import numpy as np
+import pyarrow as pa
 
 #: Words remembered by one Python process before the older half is dropped
-#: (about 150 MB).
-REMEMBERED_WORDS = 1_200_000
+#: (about 200 MB).
+REMEMBERED_WORDS = 2_000_000
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -21,6 +24,29 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 SPACE = "\u0120"
 
 
+#: The tokenizer's split pattern for text in Latin letters, digits and signs.
+PIECE = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[0-9]+| ?[^\sA-Za-z0-9À-ÖØ-öø-ÿ]+|\s+(?!\S)|\s+")
+#: Words with other signs than these are split by the tokenizer itself.
+PLAIN = re.compile(r"[\x21-\x7E\nÀ-ÖØ-öø-ÿ]*")
+
+
+def release_memory() -> None:
+    """Give back to the system what earlier work left unused in this process:
+    Spark goes on using its Python processes from one stage to the next."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies: printable
+    ones for themselves, the others for the code points from 256 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted(set(range(256)) - set(printable))
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 class WordCachedTokenizer:
     """Encodes texts with a byte-level BPE tokenizer, one word at a time.
 
@@ -41,6 +67,8 @@ class WordCachedTokenizer:
         self._starts_word = np.zeros(self._tokenizer.get_vocab_size() + len(self._added), bool)
         for token, number in self._tokenizer.get_vocab(with_added_tokens=False).items():
             self._starts_word[number] = token[0] == SPACE
+        # The same merges for pieces that are split and spelled out already.
+        self._merges, self._letters = Tokenizer(self._tokenizer.model), {**byte_letters(), 0: "\0"}
         self._recent: dict[str, bytes | None] = {}
         self._older: dict[str, bytes | None] = {}
 
@@ -58,11 +86,19 @@ class WordCachedTokenizer:
             else:
                 (first if word[0] == " " else inner).append(word)
         known.update(zip(first, self._encode([w[1:] for w in first])))
-        if inner:
-            ids = np.array(self._tokenizer.encode_batch_fast([" " + " ".join(inner)], add_special_tokens=False)[0].ids, "<u4")
-            at = [*(np.flatnonzero(self._starts_word[ids]) * 4).tolist(), 4 * len(ids)]
-            data = ids.tobytes()
-            known.update((word, data[a:b]) for word, a, b in zip(inner, at, at[1:], strict=False))
+        plain = [w for w in inner if PLAIN.fullmatch(w)]
+        if plain:
+            pieces = "\0".join(PIECE.findall(" " + " ".join(plain))).encode().decode("latin-1").translate(self._letters)
+            self._tell_apart(plain, self._merges.encode_batch_fast([pieces.split("\0")], is_pretokenized=True, add_special_tokens=False)[0].ids)
+        if len(plain) < len(inner):
+            rest = [w for w in inner if w not in known]
+            self._tell_apart(rest, self._tokenizer.encode_batch_fast([" " + " ".join(rest)], add_special_tokens=False)[0].ids)
+
+    def _tell_apart(self, words: list[str], ids: list[int]) -> None:
+        """Remember each word's share of the ids of all ``words`` in a row."""
+        found = np.array(ids, "<u4")
+        at, data = [*(np.flatnonzero(self._starts_word[found]) * 4).tolist(), 4 * len(found)], found.tobytes()
+        self._recent.update((word, data[a:b]) for word, a, b in zip(words, at[:-1], at[1:], strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit integers (little-endian, as processors are)."""
@@ -89,6 +125,7 @@ _OPEN: dict[str, WordCachedTokenizer] = {}
 def cached_tokenizer(path: str) -> WordCachedTokenizer:
     """One tokenizer per Python process and file."""
     if path not in _OPEN:
+        release_memory()
         _OPEN[path] = WordCachedTokenizer(path)
     return _OPEN[path]
 

@@ -19,7 +19,7 @@ def plain():
     return lambda text: np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [0], "<u4")
 
 
-@pytest.mark.parametrize("remembered", [40, 1_200_000])
+@pytest.mark.parametrize("remembered", [40, 2_000_000])
 def test_cached_tokenizer_equals_the_library(plain, monkeypatch, remembered):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", remembered)
     pick, cached = random.Random(1), tokens.WordCachedTokenizer(tokens.tokenizer_file())
