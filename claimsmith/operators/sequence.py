@@ -26,22 +26,17 @@ from claimsmith.session import ensure_checkpoint_dir
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def number_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[str],
-                         out: str = "offset", partitions: int | None = None) -> DataFrame:
-    """Add ``out``: 0, 1, 2, ... within each group, in ``order``.
+def with_positions(df: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Add ``__pos``: 0, 1, 2, ... over all rows in ``order``; the sorted rows are checkpointed.
 
-    Meant for a small number of groups (shards, sources). Rows equal in all
-    group and order columns are numbered in an arbitrary but gap-free way.
     Without ``partitions`` the range count follows the session's shuffle
     settings and adaptive execution may merge adjacent ranges, which keeps
     the global order.
     """
-    group, order = list(group), list(order)
     spark = df.sparkSession
-    ranged = (df.repartitionByRange(partitions, *group, *order) if partitions
-              else df.repartitionByRange(*group, *order))
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     ordered = (ranged
-               .sortWithinPartitions(*group, *order)
+               .sortWithinPartitions(*order)
                .withColumn("__task", F.spark_partition_id())
                .withColumn("__row", F.monotonically_increasing_id()
                            .bitwiseAND(F.lit((1 << _ROW_BITS) - 1))))
@@ -52,9 +47,36 @@ def number_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[st
         "__task",
         (F.sum("__n").over(Window.orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("__base"))
-    positioned = (ordered.join(F.broadcast(task_base), "__task")
-                  .withColumn("__pos", F.col("__row") + F.coalesce("__base", F.lit(0))))
+    return (ordered.join(F.broadcast(task_base), "__task")
+            .withColumn("__pos", F.col("__row") + F.coalesce("__base", F.lit(0)))
+            .drop("__task", "__row", "__base"))
+
+
+def number_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[str],
+                         out: str = "offset", partitions: int | None = None) -> DataFrame:
+    """Add ``out``: 0, 1, 2, ... within each group, in ``order``.
+
+    Meant for a small number of groups (shards, sources). Rows equal in all
+    group and order columns are numbered in an arbitrary but gap-free way.
+    """
+    group = list(group)
+    positioned = with_positions(df, [*group, *order], partitions)
     starts = positioned.groupBy(*group).agg(F.min("__pos").alias("__start"))
     numbered = positioned.join(F.broadcast(starts), group, "inner").withColumn(
         out, F.col("__pos") - F.col("__start"))
-    return numbered.drop("__task", "__row", "__base", "__pos", "__start")
+    return numbered.drop("__pos", "__start")
+
+
+def with_previous(df: DataFrame, group: Sequence[str], order: Sequence[str], out: str = "previous") -> DataFrame:
+    """Add ``out``: the row before each one of its group in ``order``, as a
+    struct (null for a group's first row).
+
+    Rows meet their predecessors by position, so no task holds a whole group,
+    however large.
+    """
+    rows = with_positions(df, [*group, *order])
+    same = F.lit(True)
+    for c in group:
+        same = same & F.col(c).eqNullSafe(F.col(out)[c])
+    before = rows.select((F.col("__pos") + 1).alias("__pos"), F.struct(*df.columns).alias(out))
+    return rows.join(before, "__pos", "left").withColumn(out, F.when(same, F.col(out))).drop("__pos")
