@@ -43,7 +43,7 @@ def log_key(name: str, head: bytes) -> str | None:
 
 
 @dataclass
-class Stretch(InputPartition):
+class Stretch:
     """The lines of a log whose line feed lies at ``start`` or after, before ``end``."""
 
     key: str
@@ -51,6 +51,13 @@ class Stretch(InputPartition):
     end: int
 
 
+@dataclass
+class Share(InputPartition):
+    """What one task reads: a long stretch, or short ones of several logs."""
+
+    stretches: list[Stretch]
+
+
 class _LogReader(DataSourceStreamReader):
     def __init__(self, folder: str, pattern: str):
         self._folder, self._pattern = folder, pattern
@@ -87,20 +94,32 @@ class _LogReader(DataSourceStreamReader):
             self._sizes[key] = max(size, self._sizes.get(key, 0))
         return dict(sorted(self._sizes.items()))
 
-    def partitions(self, start: dict, end: dict) -> list[Stretch]:
-        return [Stretch(key, at, min(at + STRETCH, size)) for key, size in end.items()
-                for at in range(start.get(key, 0), size, STRETCH)]
-
-    def read(self, partition: Stretch) -> Iterator[tuple]:
-        path = next((path for key, path, _ in self._logs(partition.key) if key == partition.key), None)
+    def partitions(self, start: dict, end: dict) -> list[Share]:
+        shares, room = [], 0
+        for key, size in end.items():
+            for at in range(start.get(key, 0), size, STRETCH):
+                stretch = Stretch(key, at, min(at + STRETCH, size))
+                if stretch.end - at > room:
+                    shares.append(Share([]))
+                    room = STRETCH
+                shares[-1].stretches.append(stretch)
+                room -= stretch.end - at
+        return shares
+
+    def read(self, partition: Share) -> Iterator[tuple]:
+        for stretch in partition.stretches:
+            yield from self._lines(stretch)
+
+    def _lines(self, stretch: Stretch) -> Iterator[tuple]:
+        path = next((path for key, path, _ in self._logs(stretch.key) if key == stretch.key), None)
         if path is None:
-            raise FileNotFoundError(f"the log {partition.key} was removed before it was read")
-        name = partition.key.rpartition("/")[0]
+            raise FileNotFoundError(f"the log {stretch.key} was removed before it was read")
+        name = stretch.key.rpartition("/")[0]
         with locate(self._folder)[0].open_input_file(path) as stream:
-            begun = _unfinished_line(stream, partition.start)
-            number, at = 0, partition.start
-            while at < partition.end:
-                chunk = stream.read_at(min(CHUNK, partition.end - at), at)
+            begun = _unfinished_line(stream, stretch.start)
+            number, at = 0, stretch.start
+            while at < stretch.end:
+                chunk = stream.read_at(min(CHUNK, stretch.end - at), at)
                 if not chunk:
                     raise EOFError(f"{path} is shorter than before")
                 at += len(chunk)
@@ -108,7 +127,7 @@ class _LogReader(DataSourceStreamReader):
                 for line in lines:
                     begun.append(line)
                     number += 1
-                    yield partition.key, name, partition.start, number, b"".join(begun).decode("utf-8", "replace")
+                    yield stretch.key, name, stretch.start, number, b"".join(begun).decode("utf-8", "replace")
                     begun = []
                 begun.append(rest)
 
