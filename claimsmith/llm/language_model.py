@@ -3,14 +3,16 @@
 A small network sees two words on each side of a position and predicts the
 word between. Summed over all positions, the logarithms of these conditional
 probabilities score a document (its pseudo-log-likelihood). Words are the
-most frequent ones plus hashed classes for all others; inside a class a word
-is as likely as its share of the class's words in the corpus.
+most frequent ones plus hashed classes for all others. Inside a hashed class a
+word is as likely as its share of the class's words in the corpus; rare words
+of a class share what the more common ones leave.
 """
 
 from __future__ import annotations
 
+from array import array
 from dataclasses import dataclass
-from math import isqrt
+from math import isqrt, log
 from zlib import crc32
 
 import numpy as np
@@ -20,10 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsmith.llm.common import stored
-from claimsmith.llm.near_duplicates import hash_word
 
 #: Words before and after a position that the network sees.
 SIDE = 2
+#: Words in hashed classes whose own counts are kept, for each frequent word.
+COUNTED = 16
 REMEMBERED_WORDS = 500_000
 #: Positions that are shuffled and trained on together.
 POSITIONS_AT_ONCE = 100_000
@@ -36,13 +39,16 @@ class Vocabulary:
 
     frequent: dict[str, int]
     hashed: int
-    totals: np.ndarray  # words of the corpus in each hashed class
-    repeated: np.ndarray  # sorted hashes of the hashed words that the corpus holds more than once
-    counts: np.ndarray  # how often it holds each of these
+    counts: dict[str, int]  # how often the corpus holds the more common of the hashed words
+    totals: list[float]  # words of the corpus in each hashed class
+    rare: list[float]  # how often it holds each other word of a hashed class, on average
 
     def __post_init__(self):
+        self._forget()
+
+    def _forget(self) -> None:
         self._known: dict[str, int] = {}
-        self._within: dict[str, float] = {}
+        self._classes, self._within = array("i"), array("d")
 
     @property
     def outside(self) -> int:
@@ -51,29 +57,23 @@ class Vocabulary:
     def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Class of each word of a text, and the word's log-probability given its class."""
         words = (text or "").lower().split()
-        known, within = self._known, self._within
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-            within.clear()
-        new = list(set(words).difference(known))
-        hashed = [w for w in new if w not in self.frequent]
-        for word in new:
-            known[word], within[word] = self.frequent.get(word, 0), 0.0
-        if hashed:
-            own = np.array([class_of(w, self.hashed) for w in hashed])
-            for word, i, chance in zip(hashed, own.tolist(), self._chances(hashed, own).tolist()):
-                known[word], within[word] = len(self.frequent) + i, chance
-        return (np.fromiter(map(known.__getitem__, words), np.int32, len(words)),
-                np.fromiter(map(within.__getitem__, words), float, len(words)))
-
-    def _chances(self, words: list[str], classes: np.ndarray) -> np.ndarray:
-        """Words that the corpus doesn't hold count as seen once."""
-        counts = np.ones(len(words))
-        if len(self.repeated):
-            hashes = np.array([hash_word(w) for w in words], np.uint64)
-            places = np.minimum(np.searchsorted(self.repeated, hashes), len(self.repeated) - 1)
-            counts = np.where(self.repeated[places] == hashes, self.counts[places], 1.0)
-        return np.log(counts / np.maximum(self.totals[classes], counts))
+        if not words:
+            return np.zeros(0, np.int32), np.zeros(0)
+        if len(self._known) > REMEMBERED_WORDS:
+            self._forget()
+        known = self._known
+        for word in set(words).difference(known):
+            known[word] = len(known)
+            number, chance = self.frequent.get(word), 0.0
+            if number is None:
+                own = class_of(word, self.hashed)
+                number = len(self.frequent) + own
+                count = self.counts.get(word) or self.rare[own]
+                chance = log(count / max(self.totals[own], count))
+            self._classes.append(number)
+            self._within.append(chance)
+        places = np.fromiter(map(known.__getitem__, words), np.int32, len(words))
+        return np.frombuffer(self._classes, np.int32)[places], np.frombuffer(self._within)[places]
 
 
 def class_of(word: str, hashed: int) -> int:
@@ -83,7 +83,8 @@ def class_of(word: str, hashed: int) -> int:
 def learn_vocabulary(docs: DataFrame, *, text_col: str = "text", frequent: int = 256, hashed: int = 128) -> Vocabulary:
     """Count the words of all documents. The most frequent ones are predicted
     as words: ``frequent``, or the square root of the number of different words
-    if that is more."""
+    if that is more; the driver receives these and ``COUNTED`` times as many
+    others. Null and empty texts hold no words."""
     def count(batches):
         from collections import Counter
 
@@ -96,21 +97,20 @@ def learn_vocabulary(docs: DataFrame, *, text_col: str = "text", frequent: int =
 
     counts = stored(docs.select(text_col).mapInArrow(count, "word string, n long")
                     .groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
-    top = [r.word for r in counts.orderBy(F.desc("n"), "word").limit(max(frequent, isqrt(counts.count()))).collect()]
-    others = counts.join(F.broadcast(docs.sparkSession.createDataFrame([(w,) for w in top], "word string")), "word", "left_anti")
-    totals = np.zeros(hashed)
-    for r in others.groupBy((F.crc32(F.col("word").cast("binary")) % hashed).cast("int").alias("class")).agg(F.sum("n").alias("n")).collect():
-        totals[r["class"]] = r.n
-
-    def hash_words(batches):
-        for batch in batches:
-            hashes = np.array([hash_word(w) for w in batch.column(0).to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch.column(1)], ["hash", "n"])
-
-    repeated = others.where("n > 1").select("word", "n").mapInArrow(hash_words, "hash long, n long").toArrow()
-    hashes = repeated.column("hash").to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    return Vocabulary({w: i for i, w in enumerate(top)}, hashed, totals, hashes[order], repeated.column("n").to_numpy()[order])
+    frequent = max(frequent, isqrt(counts.count()))
+    top = counts.orderBy(F.desc("n"), "word").limit((1 + COUNTED) * frequent).collect()
+    common = {r.word: r.n for r in top[frequent:]}
+    totals, rare = [0.0] * hashed, [1.0] * hashed
+    for word, n in common.items():
+        totals[class_of(word, hashed)] += n
+    kept = docs.sparkSession.createDataFrame([(r.word,) for r in top], "word string")
+    others = (counts.join(F.broadcast(kept), "word", "left_anti")
+              .groupBy((F.crc32(F.col("word").cast("binary")) % hashed).cast("int").alias("class"))
+              .agg(F.sum("n").alias("n"), F.avg("n").alias("mean")).collect())
+    for r in others:
+        totals[r["class"]] += r.n
+        rare[r["class"]] = r["mean"]
+    return Vocabulary({r.word: i for i, r in enumerate(top[:frequent])}, hashed, common, totals, rare)
 
 
 def windows(classes: np.ndarray, outside: int) -> np.ndarray:
@@ -120,6 +120,11 @@ def windows(classes: np.ndarray, outside: int) -> np.ndarray:
     return np.stack([classes] + [padded[i:i + n] for i in range(2 * SIDE + 1) if i != SIDE], axis=1)
 
 
+def code(outside: int) -> str:
+    """Bytes of a stored class."""
+    return "<u2" if outside < 1 << 16 else "<u4"
+
+
 def encode(texts, vocabulary: Vocabulary):
     """Classes of all words of the texts in pieces of bytes; marks keep the texts apart."""
     waiting, n = [], 0
@@ -128,64 +133,114 @@ def encode(texts, vocabulary: Vocabulary):
         waiting += [classes, np.full(SIDE, vocabulary.outside, np.int32)]
         n += len(classes)
         if n >= POSITIONS_AT_ONCE:
-            yield np.concatenate(waiting).astype("<u2").tobytes()
+            yield np.concatenate(waiting).astype(code(vocabulary.outside)).tobytes()
             waiting, n = [], 0
     if n:
-        yield np.concatenate(waiting).astype("<u2").tobytes()
+        yield np.concatenate(waiting).astype(code(vocabulary.outside)).tobytes()
 
 
 def decode(piece: bytes, outside: int) -> np.ndarray:
     """Windows of every position of a piece, shuffled."""
-    rows = windows(np.frombuffer(piece, "<u2").astype(np.int32), outside)
+    rows = windows(np.frombuffer(piece, code(outside)).astype(np.int32), outside)
     rows = rows[rows[:, 0] != outside]
     return rows[np.random.default_rng(len(rows)).permutation(len(rows))]
 
 
 class WindowNetwork:
-    """Embeddings of the neighbours, one tanh layer, softmax over classes."""
+    """Embeddings of the neighbours, one tanh layer, and a softmax in two steps:
+    first over groups of classes, then over the classes of the word's group."""
 
     def __init__(self, classes: int, width: int = 12, hidden: int = 24, seed: int = 5):
         random = np.random.default_rng(seed)
-        scaled = lambda *shape: (random.normal(size=shape) / np.sqrt(shape[0])).astype(np.float32)
+        scaled = lambda *shape: (random.normal(size=shape) / np.sqrt(hidden)).astype(np.float32)
+        self.size = isqrt(max(classes, 1) - 1) + 1
+        groups = -(-classes // self.size)
+        unused = np.arange(groups * self.size).reshape(groups, self.size) >= classes
         self.parts = [random.normal(0, 0.3, (classes + 1, width)).astype(np.float32),
                       scaled(2 * SIDE * width, hidden), np.zeros(hidden, np.float32),
-                      scaled(hidden, classes), np.zeros(classes, np.float32)]
-        self.grown = [np.full(p.shape, 1e-3, np.float32) for p in self.parts]
+                      scaled(hidden, groups), np.zeros(groups, np.float32),
+                      scaled(groups, hidden, self.size), np.where(unused, -1e9, 0).astype(np.float32)]
+        self.grown = [np.full(p.shape, 1e-7, np.float32) for p in self.parts]
+        self.trained = 0
 
     def _forward(self, around: np.ndarray):
         embedded = self.parts[0][around].reshape(len(around), -1)
-        hidden = np.tanh(embedded @ self.parts[1] + self.parts[2])
-        scores = hidden @ self.parts[3] + self.parts[4]
-        scores -= scores.max(axis=1, keepdims=True)
-        return embedded, hidden, scores
+        hidden = embedded @ self.parts[1]
+        hidden += self.parts[2]
+        return embedded, np.tanh(hidden, out=hidden)
+
+    def _groups(self, classes: np.ndarray):
+        """(group, first row, end) for each group in the sorted ``classes``."""
+        ends = np.searchsorted(classes, np.arange(1, len(self.parts[4]) + 1) * self.size)
+        return [(g, a, b) for g, (a, b) in enumerate(zip([0, *ends.tolist()], ends.tolist())) if a < b]
 
     def log_chances(self, rows: np.ndarray) -> np.ndarray:
         """Log-probability of the first column given the others."""
-        _, _, scores = self._forward(rows[:, 1:])
-        own = scores[np.arange(len(rows)), rows[:, 0]]
-        return own - np.log(np.exp(scores, out=scores).sum(axis=1))
-
-    def train(self, rows: np.ndarray, rate: float = 0.05, batch: int = 256) -> None:
-        """One pass of AdaGrad over ``rows`` in the given order; later calls go on from there."""
+        order = np.argsort(rows[:, 0], kind="stable")
+        rows = rows[order]
+        own = rows[:, 0]
+        _, hidden = self._forward(rows[:, 1:])
+        found = _log_softmax(self.parts[3], self.parts[4], hidden, own // self.size)
+        for g, a, b in self._groups(own):
+            found[a:b] += _log_softmax(self.parts[5][g], self.parts[6][g], hidden[a:b], own[a:b] - g * self.size)
+        out = np.empty_like(found)
+        out[order] = found
+        return out
+
+    def train(self, rows: np.ndarray, rate: float = 0.05) -> None:
+        """One pass of AdaGrad over ``rows`` in the given order; later calls go
+        on from there. Steps take more rows as training goes on."""
         width = self.parts[0].shape[1]
-        for i in range(0, len(rows), batch):
-            part = rows[i:i + batch]
-            n, around = len(part), part[:, 1:]
-            embedded, hidden, scores = self._forward(around)
-            error = np.exp(scores)
-            error /= error.sum(axis=1, keepdims=True)
-            error[np.arange(n), part[:, 0]] -= 1
-            error /= n
-            back = (error @ self.parts[3].T) * (1 - hidden ** 2)
+        i = 0
+        while i < len(rows):
+            n = min(max(self.trained // 64, 256), 8192, len(rows) - i)
+            part = rows[i:i + n]
+            i, self.trained = i + n, self.trained + n
+            part = part[np.argsort(part[:, 0], kind="stable")]
+            own, around = part[:, 0], part[:, 1:]
+            embedded, hidden = self._forward(around)
+            error = _softmax_error(self.parts[3], self.parts[4], hidden, own // self.size, n)
+            back = (self.parts[3] @ error).T
+            inside, bias = np.zeros_like(self.parts[5]), np.zeros_like(self.parts[6])
+            for g, a, b in self._groups(own):
+                wrong = _softmax_error(self.parts[5][g], self.parts[6][g], hidden[a:b], own[a:b] - g * self.size, n)
+                back[a:b] += (self.parts[5][g] @ wrong).T
+                inside[g], bias[g] = (wrong @ hidden[a:b]).T, wrong.sum(axis=1)
+            back *= 1 - hidden ** 2
             cells = (around.reshape(-1, 1) * width + np.arange(width)).ravel()
             to_words = np.bincount(cells, (back @ self.parts[1].T).ravel(), self.parts[0].size).astype(
                 np.float32).reshape(self.parts[0].shape)
-            steps = [to_words, embedded.T @ back, back.sum(axis=0), hidden.T @ error, error.sum(axis=0)]
+            steps = [to_words, embedded.T @ back, back.sum(axis=0), (error @ hidden).T, error.sum(axis=1), inside, bias]
             for p, g, s in zip(self.parts, self.grown, steps):
                 g += s ** 2
                 p -= rate * s / np.sqrt(g)
 
 
+def _scores(weights: np.ndarray, bias: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+    """A column of scores for each row of ``hidden``; the highest is 0."""
+    scores = weights.T @ hidden.T
+    scores += bias[:, None]
+    scores -= scores.max(axis=0)
+    return scores
+
+
+def _log_softmax(weights, bias, hidden, own) -> np.ndarray:
+    """Log-probability of the class ``own`` of each row."""
+    scores = _scores(weights, bias, hidden)
+    chosen = scores[own, np.arange(len(own))]
+    return chosen - np.log(np.exp(scores, out=scores).sum(axis=0))
+
+
+def _softmax_error(weights, bias, hidden, own, n: int) -> np.ndarray:
+    """Slope of the mean loss over ``n`` rows by the scores of these rows."""
+    error = _scores(weights, bias, hidden)
+    np.exp(error, out=error)
+    error /= error.sum(axis=0)
+    error[own, np.arange(len(own))] -= 1
+    error /= n
+    return error
+
+
 def train_network(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "text",
                   rounds: int = 2) -> WindowNetwork:
     """Train on every position of every document.

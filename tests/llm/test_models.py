@@ -88,3 +88,35 @@ def test_quality_rejects_each_kind_of_poor_text(spark, documents):
     assert by[1].n_words == by[2].n_words == by[3].n_words == 0
     assert (by[402].n_dup_lines, by[402].n_repeat_words) == (39, 120)
     assert quality.score_quality(documents([])).count() == 0
+
+
+def test_language_model_probabilities_add_up_and_learn_from_neighbours():
+    random = np.random.default_rng(3)
+    around = random.integers(0, 10, (20_000, 4))
+    rows = np.column_stack([around[:, 1], around]).astype(np.int32)  # the word repeats its left neighbour
+    network = language_model.WindowNetwork(10)
+
+    def likelihood(rows):
+        """All classes at once, row by row."""
+        hidden = np.tanh(network.parts[0][rows[:, 1:]].reshape(len(rows), -1) @ network.parts[1] + network.parts[2])
+        groups = np.exp(hidden @ network.parts[3] + network.parts[4])
+        inside = np.exp(np.einsum("nh,ghs->ngs", hidden, network.parts[5]) + network.parts[6])
+        joint = (groups / groups.sum(axis=1, keepdims=True))[:, :, None] * inside / inside.sum(axis=2, keepdims=True)
+        return joint.reshape(len(rows), -1)[:, :10]
+
+    for _ in range(2):
+        every = likelihood(rows[:500])
+        assert np.allclose(every.sum(axis=1), 1, atol=1e-4)
+        assert np.allclose(np.log(every[np.arange(500), rows[:500, 0]]), network.log_chances(rows[:500]), atol=1e-3)
+        for i in range(20):
+            network.train(rows[random.permutation(len(rows))])
+    assert network.log_chances(rows).mean() > -0.5
+
+
+def test_rare_words_share_what_common_ones_leave(documents, monkeypatch):
+    monkeypatch.setattr(language_model, "COUNTED", 1)
+    text = "the " * 9 + "".join(f"often{i} " * 3 for i in range(16)) + "rare seldom"
+    vocabulary = language_model.learn_vocabulary(documents([(1, text)]), frequent=1, hashed=1)
+    assert len(vocabulary.frequent) == len(vocabulary.counts) == 4
+    hashed = " ".join(set(text.split()).difference(vocabulary.frequent))
+    assert np.isclose(np.exp(vocabulary.read(hashed)[1]).sum(), 1)
