@@ -50,6 +50,17 @@ def test_pairs_of_terms_make_a_text_toxic(spark, documents):
     assert {r.toxicity for r in toxicity.score_toxicity(documents(ODD), untrained).collect()} == {0.5}
 
 
+def test_terms_that_matter_only_in_pairs(spark, documents):
+    def text(i: int) -> tuple[str, int]:
+        first, second = i % 2, i // 2 % 2  # toxic with exactly one of them: neither tells anything alone
+        return " ".join([sentence(i, 8), *["vermin"] * first, *["neighbours"] * second]), first ^ second
+
+    rows = [text(i) for i in range(800)]
+    model = toxicity.fit(spark.createDataFrame(rows[:600], "text string, label int"))
+    scored = toxicity.score_toxicity(documents([(i, rows[i][0]) for i in range(600, 800)]), model).collect()
+    assert np.mean([(r.toxicity >= 0.5) == bool(rows[r.doc_id][1]) for r in scored]) > 0.95
+
+
 def test_language_model_prefers_texts_like_the_corpus(spark, documents):
     docs = documents([*ODD, *((100 + i, "the cat sat on the mat and the dog lay on the rug " * 5) for i in range(40))])
     vocabulary = language_model.learn_vocabulary(docs)
