@@ -23,6 +23,7 @@ from claimsmith.llm.common import broadcast_if_small, stored
 
 VERSION = b"WARC/1.1\r\n"
 MEMBER = b"\x1f\x8b\x08"
+BEGINNING = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
 _READ = 1 << 18
 
 
@@ -105,7 +106,7 @@ class SalvageReader:
     and a search passes over every byte once."""
 
     def __init__(self, stream):
-        self._stream, self._buffer, self._at, self._over = stream, b"", 0, False
+        self._stream, self._buffer, self._at, self._over = stream, bytearray(), 0, False
 
     def _more(self) -> bool:
         block = self._stream.read(_READ)
@@ -114,21 +115,22 @@ class SalvageReader:
         return bool(block)
 
     def _drop(self, n: int) -> None:
-        self._buffer, self._at = self._buffer[n:], self._at + n
+        del self._buffer[:n]  # moves the beginning, copies nothing
+        self._at += n
 
     def _member(self) -> tuple[bytes, int]:
         """The gzip member at the start of the buffer and its length."""
         unpacker, parts, used = zlib.decompressobj(31), [], 0
-        while True:
+        while not unpacker.eof:
+            if used == len(self._buffer) and not self._more():
+                raise ValueError("truncated gzip member")
+            block = self._buffer[used:used + _READ]
             try:
-                parts.append(unpacker.decompress(self._buffer[used:]))
+                parts.append(unpacker.decompress(block))
             except zlib.error as error:
                 raise ValueError("damaged gzip member") from error
-            if unpacker.eof:
-                return b"".join(parts), len(self._buffer) - len(unpacker.unused_data)
-            used = len(self._buffer)
-            if not self._more():
-                raise ValueError("truncated gzip member")
+            used += len(block)
+        return b"".join(parts), used - len(unpacker.unused_data)
 
     def _plain(self) -> tuple[bytes, int]:
         """The uncompressed record at the start of the buffer and its length."""
@@ -142,7 +144,7 @@ class SalvageReader:
         while len(self._buffer) < size:
             if not self._more():
                 raise ValueError("truncated record")
-        return self._buffer[:size], size
+        return bytes(memoryview(self._buffer)[:size]), size
 
     def _next(self) -> Record:
         if self._buffer.startswith(MEMBER):
@@ -159,9 +161,9 @@ class SalvageReader:
         """Go to the next place where a record may begin."""
         skip = 1
         while True:
-            found = [i for i in (self._buffer.find(MEMBER, skip), self._buffer.find(b"WARC/1.", skip)) if i >= 0]
+            found = BEGINNING.search(self._buffer, skip)
             if found:
-                return self._drop(min(found))
+                return self._drop(found.start())
             self._drop(max(skip, len(self._buffer) - 6))
             skip = 0
             if not self._more():

@@ -30,3 +30,16 @@ def test_damaged_records_are_quarantined():
         gaps = [(x.start, x.end) for x in items if isinstance(x, warc.Gap)]
         ends = [x.end for x in whole]
         assert gaps == [(ends[0], whole[1].start), (ends[1], whole[2].start), (ends[3], len(data))]
+
+
+def test_records_after_a_wrong_length_are_recovered():
+    for pack in (warc.compressed, bytes):
+        records = [warc.page_record(i, "http://x", b"page %d " % i * 5_000, None, False, i) for i in range(200)]
+        start, _, rest = records[3].partition(b"\r\nContent-Length: ")
+        records[3] = start + b"\r\nContent-Length: 99999" + rest  # made-up damage: longer than the archive
+        data = b"".join(map(pack, records))
+        items = list(warc.SalvageReader(io.BytesIO(data)))
+        whole = [x for x in items if isinstance(x, warc.Record)]
+        assert [x.headers["warc-record-id"] for x in whole] == [f"<urn:page:{i}:{i}>" for i in range(200) if i != 3]
+        assert all(warc.digest(x.payload) == x.headers["warc-payload-digest"][5:] for x in whole)
+        assert [(x.start, x.end) for x in items if isinstance(x, warc.Gap)] == [(whole[2].end, whole[3].start)]
