@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimsmith.functions.money import total
 from claimsmith.functions.parsing import is_blank, parse_claim_date
+from claimsmith.operators.feed import with_quarantine_reason
 
 
 def provider_denial_rates(claims: DataFrame, providers: DataFrame) -> DataFrame:
@@ -33,6 +34,28 @@ def provider_denial_rates(claims: DataFrame, providers: DataFrame) -> DataFrame:
                     "total_amount", F.coalesce("denied_amount", F.lit(0.0)).alias("denied_amount")))
 
 
+def hospital_feed_quality(lines: DataFrame, landing_files: DataFrame) -> DataFrame:
+    """Per hospital and month of arrival: landed ``*.csv`` lines, and how many
+    of them can't be loaded, by the first reason found.
+
+    Lines are counted per file before they meet the register of files.
+    Repeated lines count each time; months without a bad line are kept.
+    """
+    reasons = ["missing_claim_id", "bad_amount", "bad_date"]
+    per_file = (with_quarantine_reason(lines.filter(F.col("source_file").endswith(".csv")))
+                .groupBy("source_file", "provider_id")
+                .agg(F.count(F.lit(1)).alias("line_count"),
+                     *(F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in reasons)))
+    files = landing_files.select(F.col("file_name").alias("source_file"),
+                                 F.trunc("arrived_at", "month").alias("month"))
+    bad = F.col(reasons[0]) + F.col(reasons[1]) + F.col(reasons[2])
+    return (per_file.join(files, "source_file")
+            .groupBy("provider_id", "month")
+            .agg(*(F.sum(c).alias(c) for c in ["line_count", *reasons]))
+            .select("provider_id", "month", "line_count", bad.alias("quarantined_count"),
+                    (bad / F.col("line_count")).alias("quarantined_share"), *reasons))
+
+
 def duplicate_feed_lines(lines: DataFrame) -> DataFrame:
     """Claim ids sent more than once among landed ``*.csv`` lines.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsmith.catalog import table
 from claimsmith.operators import monitoring
+from claimsmith.plans.loads import FEED_QUARANTINE_SQL
 
 
 def run_provider_denial_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +15,11 @@ def run_provider_denial_rates(spark: SparkSession, data_dir: str) -> DataFrame:
                                             table(spark, data_dir, "providers"))
 
 
+def run_hospital_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each hospital's landed lines that can't be loaded, by month and reason."""
+    return monitoring.hospital_feed_quality(table(spark, data_dir, "claim_feed"), table(spark, data_dir, "landing_files"))
+
+
 def run_duplicate_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim ids landed more than once, with copies, files and agreement."""
     return monitoring.duplicate_feed_lines(table(spark, data_dir, "claim_feed"))
@@ -41,6 +47,20 @@ SELECT m.provider_id, p.hospital_name, m.year, m.month, m.claim_count, m.denied_
 FROM m JOIN providers p ON m.provider_id = p.provider_id
 """
 
+HOSPITAL_FEED_QUALITY_SQL = f"""
+WITH bad AS ({FEED_QUARANTINE_SQL.replace("line_no, claim_id", "provider_id")}),
+every AS (
+  SELECT source_file, provider_id, NULL AS reason, 1 AS line FROM claim_feed WHERE source_file LIKE '%.csv'
+  UNION ALL SELECT source_file, provider_id, reason, 0 FROM bad)
+SELECT e.provider_id, CAST(date_trunc('month', f.arrived_at) AS DATE) AS month,
+       CAST(sum(line) AS BIGINT) AS line_count, count(reason) AS quarantined_count,
+       count(reason) / sum(line) AS quarantined_share,
+       count(*) FILTER (reason = 'missing_claim_id') AS missing_claim_id,
+       count(*) FILTER (reason = 'bad_amount') AS bad_amount, count(*) FILTER (reason = 'bad_date') AS bad_date
+FROM every e JOIN landing_files f ON e.source_file = f.file_name
+GROUP BY ALL
+"""
+
 DUPLICATE_FEED_LINES_SQL = """
 WITH k AS (
   SELECT claim_id, source_file,
