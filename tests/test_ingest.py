@@ -155,3 +155,22 @@ def test_deliveries_under_one_name_count_their_own_attempts(spark, loc):
     found = ingest.raw_table_by_delivery(spark, loc).where("landed_as = 'h1.csv'").orderBy("delivery_year").collect()
     assert [(r.delivery_year, r.line_no, r.attempts, r.claim_id) for r in found] == [
         (2024, 2, 2, "Y2024"), (2025, 2, 1, "Y2025"), (2025, 2, 1, "Y2025")]
+
+
+def test_many_files_are_moved_without_a_call_for_each(spark, loc, monkeypatch):
+    for i in range(40):
+        _write(loc.landing, f"many_{i}.csv", f"claim_id\nM{i}\n")
+    calls, real = [], files.hadoop_path
+    monkeypatch.setattr(files, "hadoop_path", lambda *a: calls.append(a) or real(*a))
+    ingest.ingest_landing(spark, loc)
+    assert len(_archived(loc)) == 43 and len(_raw(spark, loc)) == 44
+    assert len(calls) < 30
+
+
+def test_checksums_move_with_their_file(spark, tmp_dir):
+    source, target = os.path.join(tmp_dir, "from"), os.path.join(tmp_dir, "to")
+    os.makedirs(source)
+    for name in ("a.csv", ".a.csv.crc", "b.csv"):
+        _write(source, name, name)
+    files.move_all(spark, [f"{source}/a.csv", f"{source}/b.csv"], target)
+    assert os.listdir(source) == [] and sorted(n for n in os.listdir(target)) == [".a.csv.crc", "a.csv", "b.csv"]
