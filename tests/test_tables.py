@@ -69,3 +69,11 @@ def test_quarantine_reasons(spark, tmp_dir):
     passed = loads.quarantine(spark, lines, path)
     assert sorted(rows(passed, "claim_id")) == [("E",), ("F",)]
     assert spark.read.parquet(path).count() == 6
+
+
+def test_first_load_shuffles_each_line_once(spark, tmp_dir):
+    batch = spark.createDataFrame([("K1", "a", 1), ("K1", "b", 0), ("K2", "c", 5)], "k string, text string, n int")
+    new = tables.rows_to_insert(spark, batch, os.path.join(tmp_dir, "empty"), ["k"], ["n"], batch.schema)
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert sorted(rows(new)) == [("K1", "b", 0), ("K2", "c", 5)]
