@@ -18,7 +18,9 @@ def high_value_lines(lines: DataFrame, threshold: float = 500) -> DataFrame:
     with the time of the micro-batch that took them in. Stateless, so
     every line is emitted exactly once in append mode."""
     amount = parse_amount("claim_amount")
-    return (lines.select("source_file", "line_no", "claim_id", "diagnosis",
+    # A plain cast reads every such number and some more: most lines need no pattern.
+    return (lines.where(F.col("claim_amount").try_cast("double") > F.lit(threshold))
+            .select("source_file", "line_no", "claim_id", "diagnosis",
                          amount.alias("claim_amount"))
             .filter(F.col("claim_amount") > F.lit(threshold))
             .withColumn("ingested_at", F.current_timestamp()))

@@ -148,3 +148,12 @@ def test_file_sink_replay_is_not_duplicated(spark, small_dir, tmp_dir):
     lines = spark.readStream.schema(schema).parquet(inbox)
     runner.run_to_end(runner.append_to_parquet(st.high_value_lines(lines), out, ck))
     assert spark.read.parquet(out).count() == first > 0
+
+
+def test_high_value_lines_take_only_plain_numbers(spark):
+    made_up = [" 501 ", "\t+5e3\n", ".6e4", "1e999", "500", "NaN", "inf", "700d", "$900", "1,200.00", "", None]
+    rows = spark.createDataFrame([("f", i, "c", "d", text) for i, text in enumerate(made_up)],
+                                 "source_file string, line_no int, claim_id string, diagnosis string, claim_amount string")
+    found = st.high_value_lines(rows)
+    assert {r.line_no: r.claim_amount for r in found.collect()} == {0: 501, 1: 5000, 2: 6000, 3: float("inf")}
+    assert "Filter (try_cast(claim_amount" in found._jdf.queryExecution().analyzed().toString()  # before any pattern
