@@ -10,8 +10,8 @@ of a class share what the more common ones leave.
 
 from __future__ import annotations
 
-from array import array
 from dataclasses import dataclass
+from functools import cached_property
 from math import isqrt, log
 from zlib import crc32
 
@@ -27,7 +27,6 @@ from claimsmith.llm.common import stored
 SIDE = 2
 #: Words in hashed classes whose own counts are kept, for each frequent word.
 COUNTED = 16
-REMEMBERED_WORDS = 500_000
 #: Positions that are shuffled and trained on together.
 POSITIONS_AT_ONCE = 100_000
 
@@ -43,37 +42,36 @@ class Vocabulary:
     totals: list[float]  # words of the corpus in each hashed class
     rare: list[float]  # how often it holds each other word of a hashed class, on average
 
-    def __post_init__(self):
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known: dict[str, int] = {}
-        self._classes, self._within = array("i"), array("d")
-
     @property
     def outside(self) -> int:
         return len(self.frequent) + self.hashed
 
+    @cached_property
+    def _table(self) -> tuple[Places, np.ndarray, np.ndarray]:
+        """Places of all words, with the class and the log-probability at each place."""
+        owns = [*(class_of(word, self.hashed) for word in self.counts), *range(self.hashed)]
+        chances = [log(n / max(self.totals[own], n)) for n, own in zip([*self.counts.values(), *self.rare], owns)]
+        return (Places([*self.frequent, *self.counts], self.hashed),
+                np.array([*self.frequent.values(), *(len(self.frequent) + own for own in owns)], np.int32),
+                np.array([0.0] * len(self.frequent) + chances))
+
     def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Class of each word of a text, and the word's log-probability given its class."""
+        places, classes, within = self._table
         words = (text or "").lower().split()
-        if not words:
-            return np.zeros(0, np.int32), np.zeros(0)
-        if len(self._known) > REMEMBERED_WORDS:
-            self._forget()
-        known = self._known
-        for word in set(words).difference(known):
-            known[word] = len(known)
-            number, chance = self.frequent.get(word), 0.0
-            if number is None:
-                own = class_of(word, self.hashed)
-                number = len(self.frequent) + own
-                count = self.counts.get(word) or self.rare[own]
-                chance = log(count / max(self.totals[own], count))
-            self._classes.append(number)
-            self._within.append(chance)
-        places = np.fromiter(map(known.__getitem__, words), np.int32, len(words))
-        return np.frombuffer(self._classes, np.int32)[places], np.frombuffer(self._within)[places]
+        found = np.fromiter(map(places.__getitem__, words), np.int32, len(words))
+        return classes[found], within[found]
+
+
+class Places(dict):
+    """Numbers the given words; all other words share one number for each hashed class."""
+
+    def __init__(self, words: list[str], hashed: int):
+        super().__init__((word, i) for i, word in enumerate(words))
+        self.named, self.hashed = len(words), hashed
+
+    def __missing__(self, word: str) -> int:
+        return self.named + class_of(word, self.hashed)
 
 
 def class_of(word: str, hashed: int) -> int:
@@ -164,7 +162,7 @@ class WindowNetwork:
         self.trained = 0
 
     def _forward(self, around: np.ndarray):
-        embedded = self.parts[0][around].reshape(len(around), -1)
+        embedded = self.parts[0].take(around, axis=0).reshape(len(around), -1)
         hidden = embedded @ self.parts[1]
         hidden += self.parts[2]
         return embedded, np.tanh(hidden, out=hidden)
@@ -174,15 +172,28 @@ class WindowNetwork:
         ends = np.searchsorted(classes, np.arange(1, len(self.parts[4]) + 1) * self.size)
         return [(g, a, b) for g, (a, b) in enumerate(zip([0, *ends.tolist()], ends.tolist())) if a < b]
 
+    def _scores(self, hidden: np.ndarray, groups: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+        """Scores of all groups and of the classes in each row's own group: a
+        column for each row of ``hidden``, in which the highest score is 0."""
+        outer = self.parts[3].T @ hidden.T
+        outer += self.parts[4][:, None]
+        inner = np.empty((self.size, len(hidden)), np.float32)
+        for g, a, b in groups:
+            np.add(self.parts[5][g].T @ hidden[a:b].T, self.parts[6][g][:, None], out=inner[:, a:b])
+        outer -= outer.max(axis=0)
+        inner -= inner.max(axis=0)
+        return outer, inner
+
     def log_chances(self, rows: np.ndarray) -> np.ndarray:
         """Log-probability of the first column given the others."""
-        order = np.argsort(rows[:, 0], kind="stable")
+        order = _order(rows[:, 0])
         rows = rows[order]
-        own = rows[:, 0]
+        groups = self._groups(rows[:, 0])
+        group, member = np.divmod(rows[:, 0], self.size)
         _, hidden = self._forward(rows[:, 1:])
-        found = _log_softmax(self.parts[3], self.parts[4], hidden, own // self.size)
-        for g, a, b in self._groups(own):
-            found[a:b] += _log_softmax(self.parts[5][g], self.parts[6][g], hidden[a:b], own[a:b] - g * self.size)
+        outer, inner = self._scores(hidden, groups)
+        found = _log_softmax(outer, group, [(0, 0, len(rows))])
+        found += _log_softmax(inner, member, groups)
         out = np.empty_like(found)
         out[order] = found
         return out
@@ -196,49 +207,55 @@ class WindowNetwork:
             n = min(max(self.trained // 64, 256), 8192, len(rows) - i)
             part = rows[i:i + n]
             i, self.trained = i + n, self.trained + n
-            part = part[np.argsort(part[:, 0], kind="stable")]
-            own, around = part[:, 0], part[:, 1:]
+            part = part[_order(part[:, 0])]
+            around = part[:, 1:].astype(np.intp)
+            groups = self._groups(part[:, 0])
+            group, member = np.divmod(part[:, 0], self.size)
             embedded, hidden = self._forward(around)
-            error = _softmax_error(self.parts[3], self.parts[4], hidden, own // self.size, n)
+            outer, inner = self._scores(hidden, groups)
+            error, wrong = _softmax_error(outer, group, [(0, 0, n)]), _softmax_error(inner, member, groups)
             back = (self.parts[3] @ error).T
             inside, bias = np.zeros_like(self.parts[5]), np.zeros_like(self.parts[6])
-            for g, a, b in self._groups(own):
-                wrong = _softmax_error(self.parts[5][g], self.parts[6][g], hidden[a:b], own[a:b] - g * self.size, n)
-                back[a:b] += (self.parts[5][g] @ wrong).T
-                inside[g], bias[g] = (wrong @ hidden[a:b]).T, wrong.sum(axis=1)
-            back *= 1 - hidden ** 2
-            cells = (around.reshape(-1, 1) * width + np.arange(width)).ravel()
-            to_words = np.bincount(cells, (back @ self.parts[1].T).ravel(), self.parts[0].size).astype(
-                np.float32).reshape(self.parts[0].shape)
+            for g, a, b in groups:
+                back[a:b] += (self.parts[5][g] @ wrong[:, a:b]).T
+                inside[g], bias[g] = (wrong[:, a:b] @ hidden[a:b]).T, wrong[:, a:b].sum(axis=1)
+            back *= 1 - np.asfortranarray(hidden) ** 2  # in the memory order of ``back``
+            slopes = (back @ self.parts[1].T).reshape(-1, width)
+            to_words = np.stack([np.bincount(around.ravel(), slope, len(self.parts[0])) for slope in slopes.T],
+                                axis=1).astype(np.float32)
             steps = [to_words, embedded.T @ back, back.sum(axis=0), (error @ hidden).T, error.sum(axis=1), inside, bias]
             for p, g, s in zip(self.parts, self.grown, steps):
                 g += s ** 2
                 p -= rate * s / np.sqrt(g)
 
 
-def _scores(weights: np.ndarray, bias: np.ndarray, hidden: np.ndarray) -> np.ndarray:
-    """A column of scores for each row of ``hidden``; the highest is 0."""
-    scores = weights.T @ hidden.T
-    scores += bias[:, None]
-    scores -= scores.max(axis=0)
-    return scores
+def _order(classes: np.ndarray) -> np.ndarray:
+    """Order of rows by class. Short integers are sorted in linear time."""
+    return np.argsort(classes.astype(np.min_scalar_type(classes.max(initial=0))), kind="stable")
 
 
-def _log_softmax(weights, bias, hidden, own) -> np.ndarray:
-    """Log-probability of the class ``own`` of each row."""
-    scores = _scores(weights, bias, hidden)
+def _exponentials(scores: np.ndarray, groups: list[tuple[int, int, int]]) -> np.ndarray:
+    """Turn scores into their exponentials, in place; the sum of each column."""
+    np.exp(scores, out=scores)
+    sums = np.empty(scores.shape[1], np.float32)
+    for _, a, b in groups:  # NumPy rounds the sum of a lone column in its own way
+        sums[a:b] = scores[:, a:b].sum(axis=0)
+    return sums
+
+
+def _log_softmax(scores: np.ndarray, own: np.ndarray, groups: list[tuple[int, int, int]]) -> np.ndarray:
+    """Log-probability of the class ``own`` of each column."""
     chosen = scores[own, np.arange(len(own))]
-    return chosen - np.log(np.exp(scores, out=scores).sum(axis=0))
+    return chosen - np.log(_exponentials(scores, groups))
 
 
-def _softmax_error(weights, bias, hidden, own, n: int) -> np.ndarray:
-    """Slope of the mean loss over ``n`` rows by the scores of these rows."""
-    error = _scores(weights, bias, hidden)
-    np.exp(error, out=error)
-    error /= error.sum(axis=0)
-    error[own, np.arange(len(own))] -= 1
-    error /= n
-    return error
+def _softmax_error(scores: np.ndarray, own: np.ndarray, groups: list[tuple[int, int, int]]) -> np.ndarray:
+    """Slope of the mean loss over all columns by their scores, which it replaces."""
+    sums = _exponentials(scores, groups)
+    scores /= sums
+    scores[own, np.arange(len(own))] -= 1
+    scores /= len(own)
+    return scores
 
 
 def train_network(docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "text",
@@ -301,7 +318,7 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetw
         from claimsmith.llm import language_model
 
         words, model = spread.value
-        out, waiting = [], []
+        out, waiting, ready = [], [], 0
 
         def finish():
             rows = np.concatenate([w for _, w, _ in waiting]) if waiting else np.zeros((0, 2 * SIDE + 1), np.int32)
@@ -319,8 +336,10 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, network: WindowNetw
         for text in texts:
             classes, within = words.read(text)
             waiting.append((len(classes), language_model.windows(classes, words.outside), within))
-            if sum(n for n, _, _ in waiting) > 20_000:
+            ready += len(classes)
+            if ready > 20_000:
                 finish()
+                ready = 0
         finish()
         return pd.DataFrame(out, columns=["words", "score"])
 

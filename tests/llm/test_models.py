@@ -1,5 +1,6 @@
 """Learned operators: accuracy on rows that were not learned from, and odd rows."""
 
+import pickle
 import random
 
 import numpy as np
@@ -82,6 +83,26 @@ def test_language_model_learns_from_every_position(spark, documents):
     assert sorted(np.concatenate(found).tolist()) == sorted(np.concatenate(expected).tolist())
 
 
+def test_reading_keeps_no_new_words(documents):
+    vocabulary = language_model.learn_vocabulary(documents([(1, "the cat sat on the mat")]), frequent=2, hashed=3)
+    odd = "The\u00a0CAT \ud800 typo"  # made-up text with half a surrogate pair
+    classes, within = vocabulary.read(odd)
+    size = len(pickle.dumps(vocabulary))
+    for i in range(200):
+        vocabulary.read(f"new{i} other{i}")
+    assert len(pickle.dumps(vocabulary)) == size
+    assert [x.tolist() for x in vocabulary.read(odd)] == [classes.tolist(), within.tolist()]
+    assert [len(x) for text in (None, "", " \n") for x in vocabulary.read(text)] == [0] * 6
+
+
+def test_chances_do_not_depend_on_other_rows():
+    rows = np.random.default_rng(4).integers(0, 30, (500, 5)).astype(np.int32)
+    network = language_model.WindowNetwork(30)
+    network.train(rows)
+    alone = np.concatenate([network.log_chances(rows[i:i + 1]) for i in range(len(rows))])
+    assert np.allclose(network.log_chances(rows), alone, atol=1e-5)
+
+
 def test_common_words_outside_the_predicted_ones_score_higher(spark, documents):
     rows = [(i, "the of the of the of usual") for i in range(50)] + [(50, "typo")]  # made-up texts
     vocabulary = language_model.learn_vocabulary(documents(rows), frequent=2, hashed=1)
