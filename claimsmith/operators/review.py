reconcile_messages_with_claims: read amounts and diagnoses after the latest message is found

Symptom: Comparing messages with bookings shuffles 100 MB over 0.05 GB of input and takes 1187 CPU seconds per GB.
Evidence: The shuffle by claim carried each message's bytes, which settle ties, and again the amount and diagnosis parsed from them: 31 MB. Parsing all fields of every message before it took most of the CPU time.
Fix: Only the message itself goes through that shuffle; amount and diagnosis are parsed from the latest message of each claim afterwards.
Effect: at 1 GB of input CPU 1142 -> 818 s, shuffle 1.04 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 49 -> 28 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 5198 -> 3614 s, shuffle 6.27 -> 5.89 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.69 GB, longest task 124 -> 78 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 981 -> 893 s, shuffle 1.04 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 41 -> 29 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -21,16 +21,17 @@ def reconcile_messages(messages: DataFrame, claims: DataFrame) -> DataFrame:
     booked: outcome ``not_sent``, ``not_in_table``, ``agrees`` or ``differs``.
 
     A message that was delivered again counts once. Messages are reduced to
-    one row per claim before they meet the claims.
+    one row per claim before they meet the claims; amount and diagnosis are read
+    from the latest message only when it is found, so they aren't sent along with it.
     """
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     valid, fields = decode_payload(F.col("value"))
-    decoded = (messages.select("key", "value", "produced_at").distinct()
-               .select("value", "produced_at", valid.alias("valid"), *(c.alias(n) for n, c in fields.items()))
-               .where("valid AND claim_id IS NOT NULL"))
-    sent = decoded.groupBy("claim_id").agg(
-        F.count("*").alias("message_count"),
-        F.max_by(F.struct("amount", _plain("diagnosis").alias("diagnosis")), F.struct("produced_at", "value")).alias("sent"))
+    latest = (messages.select("key", "value", "produced_at").distinct()
+              .where(valid & fields["claim_id"].isNotNull())
+              .groupBy(fields["claim_id"].alias("claim_id"))
+              .agg(F.count("*").alias("message_count"), F.max(F.struct("produced_at", "value"))["value"].alias("value")))
+    sent = (latest.withColumns({name: fields[name] for name in ("amount", "diagnosis")})
+            .select("claim_id", "message_count", F.struct("amount", _plain("diagnosis").alias("diagnosis")).alias("sent")))
     booked = claims.select("claim_id", F.struct(nan_to_null("claim_amount").alias("amount"), _plain("diagnosis").alias("diagnosis")).alias("booked"))
     outcome = (F.when(F.col("sent").isNull(), "not_sent").when(F.col("booked").isNull(), "not_in_table")
                .when(F.col("sent").eqNullSafe(F.col("booked")), "agrees").otherwise("differs"))

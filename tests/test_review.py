@@ -28,6 +28,19 @@ def test_latest_message_counts(spark):
         ("1", "agrees", 2, 7.0, 7.0), ("2", "differs", 2, 2.0, 1.0), ("3", "not_sent", 0, None, None), ("9", "not_in_table", 1, None, None)]
 
 
+def test_only_whole_messages_are_compared_by_time(spark):
+    """Fields of a message aren't carried along while the latest one is sought."""
+    at = dt.datetime(2025, 1, 1)
+    messages = spark.createDataFrame(  # made-up messages of the same time: the greater bytes count
+        [("A", b'{"claim_id": "1", "amount": 9, "diagnosis": "Flu"}', at), (None, b'{"claim_id": "1", "diagnosis": null}', at),
+         ("B", b'{"claim_id": "1", "amount": 9, "diagnosis": "Flu"}', at), (None, b'{"claim_id": "1", "diagnosis": null}', at)],
+        "key string, value binary, produced_at timestamp_ntz")
+    found = review.reconcile_messages(messages, spark.createDataFrame([("1", 1, 1, None, NAN, "x", None)], CLAIMS))
+    assert _rows(found) == [("1", "agrees", 3, None, None)]
+    sums = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Aggregate(" in line]
+    assert sums and not any("diagnosis" in line for line in sums)
+
+
 def test_double_billing_pairs_direct_neighbours(spark):
     claims = spark.createDataFrame(
         [("a", 1, 1, "Flu", 1.0, "Approved", day(1, 1)), ("b", 1, 2, " FLU ", NAN, "Pending", day(1, 8)), ("c", 1, 1, "Flu", 3.0, "Denied", day(1, 9)),
